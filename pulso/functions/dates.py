@@ -50,18 +50,18 @@ def month_start(year, month) -> Column:
 
 def parse_day_first(text) -> Column:
     """``dd/MM/yyyy`` (one- or two-digit day and month) to a date; NULL when not a valid date."""
-    return F.try_to_date(F.trim(_c(text)), F.lit("d/M/yyyy"))
+    return F.try_to_date(F.trim(_c(text)), "d/M/yyyy")
 
 
 def parse_month_year(text, sep: str = "/") -> Column:
     """``M/yyyy`` or ``MM/yyyy`` to the first day of that month; NULL when invalid."""
-    return F.try_to_date(F.concat(F.lit("1" + sep), F.trim(_c(text))), F.lit(f"d{sep}M{sep}yyyy"))
+    return F.try_to_date(F.concat(F.lit("1" + sep), F.trim(_c(text))), f"d{sep}M{sep}yyyy")
 
 
 def parse_year_month_code(text) -> Column:
     """``yyyyMM`` to the first day of that month; NULL when invalid."""
     t = F.trim(_c(text))
-    return F.when(F.regexp_like(t, F.lit(r"^\d{6}$")), F.try_to_date(t, F.lit("yyyyMM")))
+    return F.when(F.regexp_like(t, F.lit(r"^\d{6}$")), F.try_to_date(t, "yyyyMM"))
 
 
 def weekday(d) -> Column:
