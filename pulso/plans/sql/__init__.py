@@ -15,3 +15,13 @@ def names() -> list[str]:
 
 def load(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def free_text(name: str) -> bool:
+    """Whether the statement leaves a free-wording ``text`` column out (its job's wording is its own)."""
+    return "NULL AS text" in load(name)
+
+
+def exact_names() -> list[str]:
+    """Statements that state every column of their job's result."""
+    return [n for n in names() if not free_text(n)]

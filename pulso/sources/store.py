@@ -66,10 +66,18 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     merged.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
     (spark.read.schema(batch.schema).parquet(stage).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    remove_own_folder(spark, stage)
     batch.unpersist()
     return n
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created itself (never a caller's path)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def keyed_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Semi or anti join on ``keys`` where NULL keys match each other (a key may hold a NULL period)."""
     r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
