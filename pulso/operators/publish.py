@@ -103,26 +103,29 @@ def chart_rows(scaled: DataFrame) -> DataFrame:
 
 
 def catalog_feed(calendar: DataFrame, catalog: DataFrame, observations: DataFrame, ledger: DataFrame, as_of,
-                 source: str, freshness: str = "exact") -> tuple[DataFrame, DataFrame]:
-    """One feed of catalogued series for one day.
+                 sources: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Feeds of catalogued series for one day, all in one plan.
 
+    ``sources`` maps each source to its freshness rule: ``exact`` (latest
+    period equals the reference period) or ``previous_month`` (latest period
+    lies in the month before ``as_of``). All sources share one due set, so
+    the observations are scanned and reduced once per run, not once per feed.
     Returns ``(statuses, scaled)``: the status rows (plus ``indicator_name``
     and ``chart_kind``) and the due indicators' scaled points for charts.
-    ``freshness`` is ``exact`` (latest period equals the reference period) or
-    ``previous_month`` (latest period is in the month before ``as_of``).
     """
-    cal = calendar.where(F.col("source") == source)
-    cat = catalog.where(F.col("source") == source)
+    names = list(sources)
+    cal = calendar.where(F.col("source").isin(*names))
+    cat = catalog.where(F.col("source").isin(*names))
     due = R.mark_already(R.due_releases(cal, cat, as_of), ledger, as_of)
     scaled = due_points(observations, cat, due, as_of)
     scaled = scaled.checkpoint(eager=True)
     latest = R.latest_nonnull_period(scaled)
     info = cat.select("indicator_id", F.col("name").alias("indicator_name"), "report_kind", "chart_kind")
     d = due.join(latest, "indicator_id", "left").join(info, "indicator_id", "left")
-    if freshness == "exact":
-        fresh = R.fresh_exact("latest_period", "reference_period")
-    else:
-        fresh = R.fresh_previous_month("latest_period", as_of)
+    monthly = [s for s, rule in sources.items() if rule == "previous_month"]
+    fresh = F.when(F.col("source").isin(*monthly), R.fresh_previous_month("latest_period", as_of)) \
+        .otherwise(R.fresh_exact("latest_period", "reference_period")) if monthly \
+        else R.fresh_exact("latest_period", "reference_period")
     d = d.withColumn("status", status_rule(F.col("already"), F.col("points"), fresh,
                                            F.col("report_kind").isin(*REPORT_KINDS)))
     publishable = d.where(F.col("status") == "published").select("indicator_id").distinct()
