@@ -34,6 +34,11 @@ def pct_change_12(spark: SparkSession, base_dir: str) -> DataFrame:
     return points(spark, base_dir).select(*POINT_COLS, W.pct_change("value", 12).alias("pct_change_12"))
 
 
+def pct_change_filled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percent change on the previous row after carrying the last non-null value forward."""
+    return W.pct_change_filled(points(spark, base_dir).select(*POINT_COLS), out="pct_change")
+
+
 def rolling_sum_12(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of the last twelve rows, NULL unless all twelve exist and have values."""
     return points(spark, base_dir).select(*POINT_COLS, W.rolling_sum("value", 12).alias("sum_12"))
