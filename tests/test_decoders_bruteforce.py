@@ -246,3 +246,55 @@ def test_decode_calendar_grid(spark, scale):
     g = sorted((tuple(norm(v) for v in t) for t in got[["payload_id", "pos", "event", "release_date", "release_time",
                                                          "reference_period"]].itertuples(index=False)), key=repr)
     assert g == sorted(want, key=repr)
+
+
+def gap_values(body: str):
+    """Plain-Python reading of one gap page: (diesel_pct, diesel_brl, gasolina_pct, gasolina_brl) or None."""
+    box = re.search(r'<div class="page-content blog-content">(.*?)</div>', body, re.S)
+    inner = re.sub(r"(?is)<script.*?</script>", "", box.group(1)) if box else ""
+    nodes = [n for n in (x.strip() for x in re.split(r"<[^>]*>", inner)) if n]
+    pcts = [float(x.replace("–", "-").replace(",", ".")) for n in nodes if n.startswith("Defasagem média de")
+            for x in re.findall(r"([+\-–]?\d+(?:,\d+)?)%", n)]
+    amts = [float(re.sub(r"[R$\s]", "", x).replace("–", "-").replace(",", "."))
+            for x in re.findall(r"média de:? ?([+\-–]?R\$ ?[+\-–]?\d+(?:,\d+)?)", "".join(nodes))]
+    if len(amts) < 2:
+        return None
+    return (pcts[0] if pcts else None, amts[0], pcts[-1] if pcts else None, amts[1])
+
+
+def merged_gap_history(scale: str, as_of: dt.date) -> pd.DataFrame:
+    p = landed(scale, "prose_html")
+    p = p[(p.fetched_at.dt.date >= as_of - dt.timedelta(days=5)) & (p.fetched_at.dt.date <= as_of)
+          & (p.fetched_at.dt.weekday < 5)]
+    new = {}
+    for r in p.sort_values(["fetched_at", "payload_id"]).itertuples():
+        v = gap_values(r.body)
+        if v is not None:
+            new[r.fetched_at.date()] = v
+    cols = ["diesel_pct", "diesel_brl", "gasolina_pct", "gasolina_brl"]
+    hist = pd.read_parquet(f"{data_dir(scale)}/gap_history.parquet").set_index("date")
+    for d, v in new.items():
+        old = hist.loc[d].tolist() if d in hist.index else [None] * 4
+        hist.loc[d] = [n if n is not None and not pd.isna(n) else o for n, o in zip(v, old)]
+    return hist[cols].dropna().sort_index()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_overlay_history_and_gap_run(spark, scale):
+    from pulso.plans import history, publish
+    as_of = dt.date(2026, 12, 15)
+    want = merged_gap_history(scale, as_of)
+    got = history.overlay_history(spark, data_dir(scale), as_of).toPandas().set_index("date").sort_index()
+    assert list(got.index) == list(want.index)
+    assert (got[want.columns].values == want.values).all()
+    statuses = {r.fuel: r for r in publish.publish_daily_gap(spark, data_dir(scale), as_of).collect()}
+    upto = want[want.index <= as_of]
+    for fuel in ("diesel", "gasolina"):
+        s = statuses[fuel]
+        if as_of in want.index:
+            assert s.status == "published"
+            assert s.gap_pct == int(upto[f"{fuel}_pct"].iloc[-1])
+            tail = upto[f"{fuel}_pct"].iloc[-252:]
+            assert (s.mean_252 is None) if len(tail) < 252 else abs(s.mean_252 - tail.mean()) < 1e-9
+        else:
+            assert s.status == "stale" and s.gap_pct is None
