@@ -1,8 +1,9 @@
 """History jobs: land raw fetches as a clean history, merge new fetches into it, overlay pages.
 
 The stored observation history holds one row per ``(series_id, period)``,
-partitioned by ``source`` so a batch only rewrites the publishers it
-touches. Landing is idempotent: the winner of a key is decided by the same
+partitioned by ``source`` and the period's ``year``: a batch of new fetches
+(recent points plus a few late ones) only rewrites the publisher-years it
+touches, not the whole history. Landing is idempotent: the winner of a key is decided by the same
 rule on old and new rows together, so landing the same input twice leaves
 the history unchanged.
 """
@@ -22,6 +23,11 @@ from pulso.sources import store as ST
 from pulso.sources.tables import SCHEMAS, nan_to_null
 
 HISTORY_COLUMNS = ["series_id", "period", "value", "fetched_at", "source"]
+HISTORY_PARTITIONS = ["source", "year"]
+
+
+def with_year(df: DataFrame) -> DataFrame:
+    return df.withColumn("year", F.year("period"))
 
 
 def quarantine_reason():
@@ -36,7 +42,7 @@ def quarantine_reason():
 def land_observations(spark: SparkSession, raw: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
     """Land raw fetches into the history at ``history_path``; bad rows go to ``quarantine_path``.
 
-    Only the ``source`` partitions present in the batch are rewritten.
+    Only the ``(source, year)`` partitions present in the batch are rewritten.
     Returns the stored history.
     """
     checked = raw.withColumn("reason", quarantine_reason())
@@ -44,15 +50,15 @@ def land_observations(spark: SparkSession, raw: DataFrame, history_path: str, qu
     good = checked.where(F.col("reason").isNull()).select(
         "series_id", "period", nan_to_null("value").alias("value"), "fetched_at", "source")
     bad.write.mode("append").parquet(quarantine_path)
-    batch = latest_fetch(good, ["series_id", "period"], ["source"])
-    schema = batch.select(*HISTORY_COLUMNS).schema
+    batch = with_year(latest_fetch(good, ["series_id", "period"], ["source"]).select(*HISTORY_COLUMNS))
+    schema = batch.schema
     if ST.path_exists(spark, history_path):
         stored = spark.read.schema(schema).parquet(history_path)
-        touched = batch.select("source").distinct()
-        both = stored.join(touched, "source", "left_semi").unionByName(batch.select(*HISTORY_COLUMNS))
-        batch = latest_fetch(both, ["series_id", "period"], ["source"])
-    ST.upsert_by_key(spark, history_path, batch.select(*HISTORY_COLUMNS), ["series_id", "period"], ["source"])
-    return spark.read.schema(schema).parquet(history_path)
+        touched = batch.select(*HISTORY_PARTITIONS).distinct()
+        both = stored.join(touched, HISTORY_PARTITIONS, "left_semi").unionByName(batch)
+        batch = with_year(latest_fetch(both, ["series_id", "period"], ["source"]).select(*HISTORY_COLUMNS))
+    ST.upsert_by_key(spark, history_path, batch, ["series_id", "period"], HISTORY_PARTITIONS)
+    return spark.read.schema(schema).parquet(history_path).select(*HISTORY_COLUMNS)
 
 
 def ingest_observations(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
@@ -70,11 +76,11 @@ def upsert_history(spark: SparkSession, base_dir: str, cut=DEFAULT_CUT, store: s
     store = store or new_store_dir(spark, "upsert")
     obs = table(spark, base_dir, "observations")
     cut_ts = F.lit(str(cut)).cast("timestamp_ntz")
-    stored = clean_points(obs.where(F.col("fetched_at") < cut_ts), with_source=True)
-    batch = clean_points(obs.where(F.col("fetched_at") >= cut_ts), with_source=True)
+    stored = with_year(clean_points(obs.where(F.col("fetched_at") < cut_ts), with_source=True))
+    batch = with_year(clean_points(obs.where(F.col("fetched_at") >= cut_ts), with_source=True))
     path = f"{store}/observations"
-    ST.upsert_by_key(spark, path, stored, ["series_id", "period"], ["source"])
-    ST.upsert_by_key(spark, path, batch, ["series_id", "period"], ["source"])
+    ST.upsert_by_key(spark, path, stored, ["series_id", "period"], HISTORY_PARTITIONS)
+    ST.upsert_by_key(spark, path, batch, ["series_id", "period"], HISTORY_PARTITIONS)
     return spark.read.schema(stored.schema).parquet(path).select("series_id", "period", "value", "fetched_at")
 
 
