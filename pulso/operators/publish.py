@@ -218,7 +218,8 @@ def gap_feed(payloads: DataFrame, history: DataFrame, ledger: DataFrame, as_of)
               .when(~F.col("today"), "stale").otherwise("published"))
     d = d.withColumn("status", status)
     pub = F.col("status") == "published"
-    out = d.select(F.lit(GAP_SOURCE).alias("source"), "fuel", F.lit(_d(as_of)).alias("reference_period"), "status",
+    out = d.select(F.lit(GAP_SOURCE).alias("source"), "fuel", F.lit(None).cast("date").alias("reference_period"),
+                   "status",
                    F.when(pub, F.col("gap_pct")).alias("gap_pct"), F.when(pub, F.col("mean_252")).alias("mean_252"),
                    F.when(pub, F.col("text")).alias("text"))
     return out, merged
@@ -235,10 +236,15 @@ def gap_chart_rows(merged: DataFrame) -> DataFrame:
 
 
 def outbox_rows(statuses: DataFrame, charts: DataFrame, as_of) -> DataFrame:
-    """Outbox rows for the published statuses: text plus the indicator's chart rows."""
+    """Outbox rows for the published statuses: text plus the indicator's chart rows.
+
+    A feed without a reference period (the daily gap) is keyed by the run day,
+    so it is published once per day.
+    """
     pub = statuses.where(F.col("status") == "published")
     return (pub.join(charts, "indicator_id", "left")
-            .select("source", "indicator_id", "indicator_name", "reference_period",
+            .select("source", "indicator_id", "indicator_name",
+                    F.coalesce(F.col("reference_period"), F.lit(_d(as_of))).alias("reference_period"),
                     F.lit(_d(as_of)).alias("run_date"), "text", "chart"))
 
 
