@@ -200,8 +200,18 @@ def stripped_nodes(html: str, container: str | None = None) -> list[str] | None:
 STRINGS = T.ArrayType(T.StringType())
 
 
+def _safe(fn, body):
+    """Read one page; a page the reader cannot handle gives NULL instead of failing the job."""
+    if body is None:
+        return None
+    try:
+        return fn(body)
+    except (ValueError, TypeError, AssertionError, IndexError, KeyError, RecursionError):
+        return None
+
+
 def _map(fn, series: pd.Series) -> pd.Series:
-    return pd.Series([None if b is None else fn(b) for b in series], dtype=object)
+    return pd.Series([_safe(fn, b) for b in series], dtype=object)
 
 
 def select_texts_udf(container: str | None, selectors: list[str]):
