@@ -41,6 +41,13 @@ def staging_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/pulso/staging/{name}-{uuid.uuid4().hex}"
 
 
+def balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write, letting adaptive execution split
+    a skewed partition and merge small ones (the ``rebalance`` hint), so each folder gets a few
+    well-sized files instead of one file per task."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
                   partition_by: list[str]) -> int:
     """Merge ``batch`` into the table at ``path``: a matched key takes the batch row, even with NULLs.
@@ -54,7 +61,7 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
         batch.unpersist()
         return 0
     if not path_exists(spark, path):
-        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        balanced(batch, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         batch.unpersist()
         return n
     target = spark.read.schema(batch.schema).parquet(path)
@@ -63,7 +70,7 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
             .join(batch.select(*keys), keys, "left_anti"))
     merged = kept.unionByName(batch)
     stage = staging_path(spark, "upsert")
-    merged.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
+    balanced(merged, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
     (spark.read.schema(batch.schema).parquet(stage).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
     remove_own_folder(spark, stage)
@@ -99,7 +106,7 @@ def append_new_keys(spark: SparkSession, path: str, rows: DataFrame, keys: list[
         fresh = keyed_join(fresh, spark.read.schema(rows.schema).parquet(path), keys, "left_anti")
     checkpoint_root(spark)
     fresh = fresh.checkpoint(eager=True)
-    fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
+    balanced(fresh, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     return fresh
 
 
