@@ -174,3 +174,28 @@ def test_direction_zero_rules(spark):
                   TX.direction("x", zero="down").alias("d")).collect()
     assert [x.f for x in r] == ["flat", "up", "down", None]
     assert [x.u for x in r][0] == "up" and [x.d for x in r][0] == "down"
+
+
+def test_percent_with_decimal_comma_and_en_dash(spark):
+    # a made-up page for the test
+    html = ('<div class="page-content blog-content"><p>Defasagem média de –1,5% no diesel e +2,25% na gasolina.</p>'
+            '<p>Diesel: média de R$0,25/L</p><p>Gasolina: média de R$0,10/L</p></div>')
+    r = P.extract_gap_pages(_page(spark, html)).first()
+    assert (r.diesel_pct, r.gasolina_pct) == (-1.5, 2.25)
+
+
+def test_gap_history_is_stored_only_when_both_fuels_publish(spark, scratch):
+    import os
+
+    from pulso.plans import publish
+    merged = spark.createDataFrame([(dt.date(2026, 12, 15), 1.0, 0.1, 2.0, 0.2)],
+                                   "date date, diesel_pct double, diesel_brl double, gasolina_pct double, "
+                                   "gasolina_brl double")
+    one = spark.createDataFrame([("fuel_importers", "diesel", "published"), ("fuel_importers", "gasolina", "stale")],
+                                "source string, indicator_id string, status string")
+    store = os.path.join(scratch, "s")
+    assert publish.store_gap_history(spark, store, one, merged) is False
+    assert not os.path.exists(os.path.join(store, "gap_history"))
+    both = one.withColumn("status", F.lit("published"))
+    assert publish.store_gap_history(spark, store, both, merged) is True
+    assert spark.read.parquet(os.path.join(store, "gap_history")).count() == 1
