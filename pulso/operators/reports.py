@@ -11,7 +11,7 @@ into a per-task top-k before the shuffle) and only then evaluates the lag
 and frame expressions. Lines of a multi-measure text are gathered with a
 window over the indicator (a handful of measures), not a join.
 
-Wording is ours; the numbers and sign rules are the contract.
+Wording is free to change; the numbers and sign rules are fixed.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with a DuckDB reference query over the same tables."""
+"""Compare a Spark DataFrame with a DuckDB statement over the same tables."""
 
 from __future__ import annotations
 

@@ -15,6 +15,7 @@ from pulso.sources.tables import read_table
 
 
 def test_page_reader_tolerates_broken_markup():
+    # made-up markup for the test
     page = H.Page('<ul class="a b"><li>one<li>two</ul><script>var x = "<li>no</li>";</script><p>tail')
     items = [page.text(e) for e in page.select("li", page.first("ul.a.b"))]
     assert items == ["one", "two"]
@@ -90,6 +91,7 @@ def test_workbook_round_trip_and_broken_file(spark):
 
 
 def test_failed_fetches_give_no_rows(spark):
+    # made-up fetches for the test
     rows = [(1, "s", "listing_html", "u", dt.datetime(2024, 3, 1), 503, "<h5 class='card-title'>x - 01/02/2024</h5>",
              None),
             (2, "s", "listing_html", "u", dt.datetime(2024, 3, 1), 200, None, None),
