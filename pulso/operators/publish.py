@@ -129,7 +129,9 @@ def catalog_feed(calendar: DataFrame, catalog: DataFrame, observations: DataFram
     d = d.withColumn("status", status_rule(F.col("already"), F.col("points"), fresh,
                                            F.col("report_kind").isin(*REPORT_KINDS)))
     publishable = d.where(F.col("status") == "published").select("indicator_id").distinct()
-    texts = RP.texts(scaled.join(publishable, "indicator_id", "left_semi"))
+    to_build = scaled.join(publishable, "indicator_id", "left_semi")
+    latest = RP.measure_metrics(to_build.where(F.col("report_kind").isin(*RP.FROM_LATEST))).checkpoint(eager=True)
+    texts = RP.texts(to_build, latest)
     d = d.join(texts, "indicator_id", "left")
     status = F.when((F.col("status") == "published") & F.col("text").isNull(), F.lit("error")).otherwise(
         F.col("status"))

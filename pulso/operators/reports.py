@@ -56,12 +56,25 @@ def with_text(rows: DataFrame, line: Column, keys=("indicator_id",), order="pos"
     return rows.withColumn("text", F.concat_ws("\n", header(), body))
 
 
-def report_rates(scaled: DataFrame) -> DataFrame:
-    """Per measure: level and its change in basis points on 1 and 12 rows back (zero is flat)."""
+def measure_metrics(scaled: DataFrame) -> DataFrame:
+    """Latest row of each measure with every row-offset metric the reports use.
+
+    One window spec over ``(indicator_id, pos)`` ordered by period, after
+    trimming each measure to its 24 latest points: a single shuffle and sort
+    serve the rate, credit, published-rate, index, vehicle and count reports.
+    """
     t = trimmed(scaled)
-    m = t.select("*", W.diff_bps("value", 1, MEASURE).alias("bps_1"), W.diff_bps("value", 12, MEASURE).alias("bps_12"))
-    last = latest_rows(m).withColumn("level", F.col("value")).withColumn(
-        "direction", T.direction("bps_1", zero="flat"))
+    m = t.select("*",
+                 W.pct_change("value", 1, MEASURE).alias("pct_1"),
+                 W.pct_change("value", 12, MEASURE).alias("pct_12"),
+                 W.accumulated_growth("value", 12, MEASURE).alias("acc_12"),
+                 W.diff_bps("value", 1, MEASURE).alias("bps_1"),
+                 W.diff_bps("value", 12, MEASURE).alias("bps_12"))
+    return latest_rows(m)
+
+
+def rates_from(last: DataFrame) -> DataFrame:
+    last = last.withColumn("level", F.col("value")).withColumn("direction", T.direction("bps_1", zero="flat"))
     line = F.concat_ws(" ", F.concat(F.col("label"), F.lit(":")), T.or_na(T.fixed("level", 2)),
                        F.concat(F.lit("| month "), T.or_na(T.signed("bps_1", 0)), F.lit(" bps")),
                        F.concat(F.lit("| 12 rows "), T.or_na(T.signed("bps_12", 0)), F.lit(" bps")),
@@ -70,14 +83,17 @@ def report_rates(scaled: DataFrame) -> DataFrame:
                                         "direction", "text")
 
 
-def report_components(scaled: DataFrame) -> DataFrame:
-    """Total level; for measures 2 and 3, level and change on 1 and 12 rows back (zero is down)."""
-    t = trimmed(scaled)
+def report_rates(scaled: DataFrame) -> DataFrame:
+    """Per measure: level and its change in basis points on 1 and 12 rows back (zero is flat)."""
+    return rates_from(measure_metrics(scaled))
+
+
+def components_from(last: DataFrame) -> DataFrame:
     part = F.col("pos") > 1
-    m = t.select("*", F.when(part, W.pct_change("value", 1, MEASURE)).alias("pct_1"),
-                 F.when(part, W.pct_change("value", 12, MEASURE)).alias("pct_12"))
-    last = latest_rows(m).withColumn("level", F.col("value")).withColumn(
-        "direction", T.direction("pct_1", zero="down"))
+    last = (last.withColumn("level", F.col("value"))
+            .withColumn("pct_1", F.when(part, F.col("pct_1")))
+            .withColumn("pct_12", F.when(part, F.col("pct_12")))
+            .withColumn("direction", T.direction("pct_1", zero="down")))
     line = F.when(~part, F.concat_ws(" ", F.concat(F.col("label"), F.lit(":")), T.or_na(T.fixed("level", 2)))) \
         .otherwise(F.concat_ws(" ", F.concat(F.col("label"), F.lit(":")), T.or_na(T.fixed("level", 2)),
                                F.concat(F.lit("| month "), T.pct_text("pct_1")),
@@ -87,6 +103,11 @@ def report_components(scaled: DataFrame) -> DataFrame:
                                         "direction", "text")
 
 
+def report_components(scaled: DataFrame) -> DataFrame:
+    """Total level; for measures 2 and 3, level and change on 1 and 12 rows back (zero is down)."""
+    return components_from(measure_metrics(scaled))
+
+
 def values_at_latest(scaled: DataFrame, names: list[str], extra=("unit",)) -> DataFrame:
     """One row per indicator: its greatest period over all measures and measures 1..k at that period."""
     w = Window.partitionBy("indicator_id")
@@ -117,15 +138,18 @@ def report_balance(scaled: DataFrame) -> DataFrame:
     return r.withColumn("text", text).select("indicator_id", "period", "mom", "yoy", "unit", "text")
 
 
-def report_percent(scaled: DataFrame) -> DataFrame:
-    """Per measure: latest rate (sign kept) with a direction word (zero is down)."""
-    last = latest_rows(scaled).withColumn("rate", F.col("value")).withColumn(
-        "direction", T.direction("rate", zero="down"))
+def percent_from(last: DataFrame) -> DataFrame:
+    last = last.withColumn("rate", F.col("value")).withColumn("direction", T.direction("rate", zero="down"))
     line = F.concat_ws(" ", F.concat(F.col("label"), F.lit(":")), T.pct_text("rate"),
                        F.concat(F.lit("["), T.or_na(F.col("direction")), F.lit("]")))
     return with_text(last, line).select("indicator_id", "pos", "label", "period", "rate", "direction", "text")
 
 
+def report_percent(scaled: DataFrame) -> DataFrame:
+    """Per measure: latest rate (sign kept) with a direction word (zero is down)."""
+    return percent_from(latest_rows(scaled))
+
+
 def report_flow(scaled: DataFrame) -> DataFrame:
     """This month's (partial) and the twelve-month net flow as inflow or outflow."""
     m1 = scaled.where(F.col("pos") == 1)
@@ -175,46 +199,50 @@ def report_stock(scaled: DataFrame) -> DataFrame:
                                              "vs_2022_12", "vs_2019_12", "text")
 
 
-def _growth_rows(scaled: DataFrame) -> DataFrame:
-    t = trimmed(scaled)
-    m = t.select("*", W.pct_change("value", 1, MEASURE).alias("pct_1"),
-                 W.accumulated_growth("value", 12, MEASURE).alias("acc_12"))
-    return latest_rows(m)
-
-
 def _growth_line(lead: Column) -> Column:
     return F.concat_ws(" ", lead, F.concat(F.lit("| month "), T.pct_text("pct_1", 1)),
                        F.concat(F.lit("| 12 months "), T.pct_text("acc_12", 1)),
                        F.concat(F.lit("["), T.or_na(F.col("direction")), F.lit("]")))
 
 
-def report_index(scaled: DataFrame) -> DataFrame:
-    """Per measure: change on the previous row and twelve-row accumulated growth (zero is flat)."""
-    last = _growth_rows(scaled).withColumn("direction", T.direction("pct_1", zero="flat"))
+def index_from(last: DataFrame) -> DataFrame:
+    last = last.withColumn("direction", T.direction("pct_1", zero="flat"))
     line = _growth_line(F.concat(F.col("label"), F.lit(":")))
     return with_text(last, line).select("indicator_id", "pos", "label", "period", "pct_1", "acc_12",
                                         "direction", "text")
 
 
-def report_grouped(scaled: DataFrame) -> DataFrame:
-    """Per measure, under section headings: change and accumulated growth (zero is up)."""
+def report_index(scaled: DataFrame) -> DataFrame:
+    """Per measure: change on the previous row and twelve-row accumulated growth (zero is flat)."""
+    return index_from(measure_metrics(scaled))
+
+
+def grouped_from(last: DataFrame) -> DataFrame:
     section, item = T.derive_label("label")
-    last = (_growth_rows(scaled).withColumn("section", section).withColumn("item", item)
+    last = (last.withColumn("section", section).withColumn("item", item)
             .withColumn("direction", T.direction("pct_1", zero="up")))
     line = _growth_line(F.concat(F.col("section"), F.lit(" / "), F.col("item"), F.lit(":")))
     return with_text(last, line).select("indicator_id", "pos", "label", "period", "section", "item",
                                         "pct_1", "acc_12", "direction", "text")
 
 
-def report_counts(scaled: DataFrame) -> DataFrame:
-    """Per region: latest count, change on the previous row and accumulated growth (zero is down)."""
-    last = _growth_rows(scaled).withColumn("count", F.col("value")).withColumn(
-        "direction", T.direction("pct_1", zero="down"))
+def report_grouped(scaled: DataFrame) -> DataFrame:
+    """Per measure, under section headings: change and accumulated growth (zero is up)."""
+    return grouped_from(measure_metrics(scaled))
+
+
+def counts_from(last: DataFrame) -> DataFrame:
+    last = last.withColumn("count", F.col("value")).withColumn("direction", T.direction("pct_1", zero="down"))
     line = _growth_line(F.concat(F.col("label"), F.lit(": "), T.or_na(T.fixed("count", 0))))
     return with_text(last, line).select("indicator_id", "pos", "label", "period", "count", "pct_1", "acc_12",
                                         "direction", "text")
 
 
+def report_counts(scaled: DataFrame) -> DataFrame:
+    """Per region: latest count, change on the previous row and accumulated growth (zero is down)."""
+    return counts_from(measure_metrics(scaled))
+
+
 BUILDERS = {
     "rates": report_rates,
     "components": report_components,
@@ -229,17 +257,32 @@ BUILDERS = {
 }
 
 
-def texts(scaled: DataFrame, kinds=None) -> DataFrame:
+# per-measure reports, built from the shared latest-row metrics
+FROM_LATEST = {
+    "rates": rates_from,
+    "components": components_from,
+    "percent": percent_from,
+    "index": index_from,
+    "grouped": grouped_from,
+    "counts": counts_from,
+}
+
+
+def texts(scaled: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """One ``(indicator_id, text)`` per indicator, each built by its catalog report kind.
 
-    Each builder sees only the rows of its own kind; the results are unioned.
-    An indicator whose kind has no builder gets no row here (its status is
-    ``error`` upstream).
+    The per-measure kinds share one :func:`measure_metrics` pass (pass it as
+    ``latest`` to reuse a materialised copy); fiscal, balance, flow and stock
+    reports read the scaled points. An indicator whose kind has no builder
+    gets no row here (its status is ``error`` upstream).
     """
+    kind = F.col("report_kind")
+    if latest is None:
+        latest = measure_metrics(scaled.where(kind.isin(*FROM_LATEST)))
+    parts = [build(latest.where(kind == k)) for k, build in FROM_LATEST.items()]
+    parts += [build(scaled.where(kind == k)) for k, build in BUILDERS.items() if k not in FROM_LATEST]
     out = None
-    for kind, build in BUILDERS.items():
-        if kinds is not None and kind not in kinds:
-            continue
-        part = build(scaled.where(F.col("report_kind") == kind)).select("indicator_id", "text").distinct()
+    for part in parts:
+        part = part.select("indicator_id", "text").distinct()
         out = part if out is None else out.unionByName(part)
     return out
