@@ -108,3 +108,17 @@ def test_release_stream_restart_equals_batch(spark, scratch):
     obs.where(F.col("fetched_at") >= cut).write.mode("append").parquet(f"{land}/observations.parquet")
     result = streams.stream_releases_from(spark, land, store, publish=False)
     assert_same(result, reference_sql.load("stream_releases"), src)
+
+
+def test_index_to_rates_on_flagged_indicators(spark, scratch):
+    """The landed catalog flags no indicator for index-to-rates; flag the index ones in a copy."""
+    from pulso.plans import indicators
+    src = data_dir("sf0.01")
+    land = os.path.join(scratch, "flagged")
+    cat = read_table(spark, src, "catalog")
+    cat.withColumn("transform", F.when(F.col("report_kind") == "index", "index_to_rates")
+                   .otherwise(F.col("transform"))).write.parquet(f"{land}/catalog.parquet")
+    read_table(spark, src, "observations").write.parquet(f"{land}/observations.parquet")
+    got = indicators.index_to_rates(spark, land)
+    assert got.count() > 0
+    assert_same(got, reference_sql.load("index_to_rates"), land)
