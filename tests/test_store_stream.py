@@ -122,3 +122,20 @@ def test_index_to_rates_on_flagged_indicators(spark, scratch):
     got = indicators.index_to_rates(spark, land)
     assert got.count() > 0
     assert_same(got, reference_sql.load("index_to_rates"), land)
+
+
+def test_payload_stream_rerun_repeats_nothing(spark, scratch):
+    src, land = _landing(spark, scratch, names=())
+    pay = read_table(spark, src, "payloads")
+    cut = F.lit("2022-01-01 00:00:00").cast("timestamp_ntz")
+    store = os.path.join(scratch, "pay")
+    pay.where(F.col("fetched_at") < cut).write.mode("append").parquet(f"{land}/payloads.parquet")
+    first = streams.landed_payloads_from(spark, land, store).count()
+    again = streams.landed_payloads_from(spark, land, store).count()
+    assert first == again > 0
+    pay.where(F.col("fetched_at") >= cut).write.mode("append").parquet(f"{land}/payloads.parquet")
+    streams.landed_payloads_from(spark, land, store)
+    rows = streams.landed_payloads_from(spark, land, store)
+    whole = streams.decode_any(pay)
+    assert rows.count() == whole.count()
+    assert rows.select("payload_id").distinct().count() == whole.select("payload_id").distinct().count()
