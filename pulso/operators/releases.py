@@ -38,6 +38,18 @@ def due_releases(calendar: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
             .agg(F.min("release_time").alias("release_time")))
 
 
+def calendar_catalog_outer(calendar: DataFrame, catalog: DataFrame, how: str = "left",
+                           required=("indicator_id", "release_date")) -> DataFrame:
+    """Calendar joined to the catalog on ``(source, event)`` with an outer join, keeping complete rows only.
+
+    Dropping rows that miss a required column makes the outer join act as an
+    inner join on complete rows (calendar events no catalog row names, and
+    catalog rows never announced, fall out).
+    """
+    cat = catalog.select("indicator_id", "source", "event")
+    return calendar.join(cat, ["source", "event"], how).na.drop(subset=list(required))
+
+
 def posted_on(ledger: DataFrame, day) -> DataFrame:
     """Distinct ``(source, indicator_id)`` with a posted ledger row on ``day``.
 

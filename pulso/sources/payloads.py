@@ -138,6 +138,16 @@ def decode_calendar_list(payloads: DataFrame) -> DataFrame:
                        parse_day_first("t.f1").alias("release_date"), ref.alias("reference_period"))
 
 
+# a trailing "- <month name> <yyyy>" (or "<month name>/<yyyy>") reference suffix on a release title
+TITLE_SUFFIX = r"(?iU)[\s\-–]*(?<!\p{L})" + MONTH_NAME_RE + r"\s*/?\s*\d{4}\s*$"
+
+
+def split_reference_suffix(title) -> Column:
+    """A release title without its trailing reference-month suffix, trimmed ("Survey 3 - Março 2025" → "Survey 3")."""
+    t = F.col(title) if isinstance(title, str) else title
+    return F.trim(F.regexp_replace(t, TITLE_SUFFIX, ""))
+
+
 # "<month name>/<yyyy>" with no spaces around the slash
 TITLE_PERIOD = r"(?iU)(?<!\p{L})(" + MONTH_NAME_RE + r")/(\d{4})"
 

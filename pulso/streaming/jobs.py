@@ -229,7 +229,8 @@ def decode_any(payloads: DataFrame) -> DataFrame:
     parts = [
         shape(P.decode_agenda_json(payloads), "agenda_json", "calendar", event=F.col("event"),
               release_date=F.col("release_date"), period=F.col("reference_period")),
-        shape(P.decode_calendar_list(payloads), "calendar_list_html", "calendar", event=F.col("title"),
+        shape(P.decode_calendar_list(payloads), "calendar_list_html", "calendar",
+              event=P.split_reference_suffix("title"),
               release_date=F.col("release_date"), period=F.col("reference_period")),
         shape(P.decode_calendar_grid(payloads), "calendar_grid_html", "calendar", event=F.col("event"),
               release_date=F.col("release_date"), release_time=F.col("release_time"),

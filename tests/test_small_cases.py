@@ -201,3 +201,20 @@ def test_gap_history_is_stored_only_when_both_fuels_publish(spark, scratch):
     both = one.withColumn("status", F.lit("published"))
     assert publish.store_gap_history(spark, store, both, merged) is True
     assert spark.read.parquet(os.path.join(store, "gap_history")).count() == 1
+
+
+def test_reference_suffix_cut_from_titles(spark):
+    df = spark.createDataFrame([("Pesquisa mensal 29 - Outubro 2020",), ("Sondagem X - Março/2025",),
+                                ("Sem sufixo",)], "t string")
+    got = [r.e for r in df.select(P.split_reference_suffix("t").alias("e")).collect()]
+    assert got == ["Pesquisa mensal 29", "Sondagem X", "Sem sufixo"]
+
+
+def test_outer_calendar_join_keeps_complete_rows(spark):
+    cal = spark.createDataFrame([("a", "e1", dt.date(2025, 1, 2)), ("a", "nope", dt.date(2025, 1, 3))],
+                                "source string, event string, release_date date")
+    cat = spark.createDataFrame([("a:1", "a", "e1"), ("a:2", "a", "e2")], "indicator_id string, source string, "
+                                                                           "event string")
+    for how in ("left", "right", "full_outer"):
+        got = sorted(r.indicator_id for r in R.calendar_catalog_outer(cal, cat, how).collect())
+        assert got == ["a:1"]
