@@ -49,7 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh private folder, as
     in tests.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context; the setting must exist
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running pulso jobs")
+        return root
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)

@@ -23,10 +23,15 @@ from pulso.session import checkpoint_root
 OUTBOX_KEY = ["source", "indicator_id", "reference_period"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, asked of the cluster's file system."""
+    hpath, fs = _hadoop_path(spark, path)
     return fs.exists(hpath)
 
 
@@ -80,9 +85,8 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created itself (never a caller's path)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
 
 
 def keyed_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
