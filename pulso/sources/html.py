@@ -147,16 +147,77 @@ def texts_in_container(html: str, container: str | None, selectors: list[str]) -
     return [[page.text(e) for e in page.select(s, box)] for s in selectors]
 
 
+class TableRows(HTMLParser):
+    """Single pass over a page keeping only the cell texts of the first table matching a selector.
+
+    Cheaper than building the whole element list for long result tables; a
+    nested table's cells count towards the enclosing cell's text.
+    """
+
+    def __init__(self, html: str, selector: str):
+        super().__init__(convert_charrefs=True)
+        self.tag, self.classes, self.ident = parse_selector(selector)
+        self.rows: list[list[str]] | None = None
+        self._depth = 0          # table nesting inside the target table (0 = outside)
+        self._done = False
+        self._cell: list[str] | None = None
+        self._skip = 0
+        self.feed(html or "")
+        self.close()
+        self._end_cell()
+
+    def _matches(self, tag, attrs) -> bool:
+        a = {k.lower(): (v or "") for k, v in attrs}
+        return ((not self.tag or tag == self.tag) and (self.ident is None or a.get("id") == self.ident)
+                and self.classes <= frozenset(a.get("class", "").split()))
+
+    def _end_cell(self):
+        if self._cell is not None and self.rows:
+            self.rows[-1].append("".join(self._cell))
+        self._cell = None
+
+    def handle_starttag(self, tag, attrs):
+        tag = tag.lower()
+        if tag in RAW_TEXT:
+            self._skip += 1
+        if self._done:
+            return
+        if self._depth == 0:
+            if self._matches(tag, attrs):
+                self._depth, self.rows = 1, []
+            return
+        if tag == "table":
+            self._depth += 1
+        elif self._depth == 1 and tag == "tr":
+            self._end_cell()
+            self.rows.append([])
+        elif self._depth == 1 and tag in ("td", "th"):
+            self._end_cell()
+            if self.rows:
+                self._cell = []
+
+    def handle_endtag(self, tag):
+        tag = tag.lower()
+        if tag in RAW_TEXT and self._skip:
+            self._skip -= 1
+        if self._done or self._depth == 0:
+            return
+        if tag == "table":
+            self._depth -= 1
+            if self._depth == 0:
+                self._end_cell()
+                self._done = True
+        elif self._depth == 1 and tag in ("td", "th", "tr"):
+            self._end_cell()
+
+    def handle_data(self, data):
+        if self._cell is not None and not self._skip:
+            self._cell.append(data)
+
+
 def table_rows(html: str, table: str) -> list[list[str]] | None:
     """Cell texts of every row of the first table matching ``table``; NULL when absent."""
-    page = Page(html)
-    t = page.first(table)
-    if t is None:
-        return None
-    rows = []
-    for tr in page.select("tr", t):
-        rows.append([page.text(c) for c in page.select("", tr) if c.tag in ("td", "th")])
-    return rows
+    return TableRows(html, table).rows
 
 
 def attribute(html: str, selector: str, name: str) -> str | None:
