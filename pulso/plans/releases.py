@@ -9,6 +9,7 @@ from pulso.operators import releases as R
 from pulso.operators.catalog import bind_measures
 from pulso.operators.points import clean_points
 from pulso.plans.common import DEFAULT_AS_OF, table
+from pulso.sources.tables import nan_to_null
 
 
 def due(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -101,3 +102,26 @@ def request_manifest(spark: SparkSession, base_dir: str, start="2026-12-08", end
               .agg(F.max("payload_id").alias("payload_id")))
     return (wanted.join(landed, ["day", "kind"], "left")
             .select("day", "kind", F.col("payload_id").isNotNull().alias("landed"), "payload_id"))
+
+
+def release_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per announced release: when its reference period first had a value, and how many days after the release date.
+
+    Negative lags mean the data was fetched before the announced date; NULL
+    means it never arrived. Operators use it to see which publishers run late
+    and when a stale release is likely to be picked up.
+    """
+    cal = table(spark, base_dir, "calendar").where(F.col("reference_period").isNotNull())
+    cat = table(spark, base_dir, "catalog")
+    rel = (cal.select("source", "event", "release_date", "reference_period").distinct()
+           .join(cat.select("indicator_id", "source", "event"), ["source", "event"])
+           .select("indicator_id", "release_date", "reference_period").distinct())
+    measures = bind_measures(cat, extra=()).select("indicator_id", "series_id").distinct()
+    wanted = rel.select("indicator_id", "reference_period").distinct().join(measures, "indicator_id")
+    obs = (table(spark, base_dir, "observations").where(nan_to_null("value").isNotNull())
+           .select("series_id", F.col("period").alias("reference_period"), "fetched_at"))
+    first = (wanted.join(obs, ["series_id", "reference_period"])
+             .groupBy("indicator_id", "reference_period").agg(F.min("fetched_at").alias("first_seen")))
+    return (rel.join(first, ["indicator_id", "reference_period"], "left")
+            .select("indicator_id", "reference_period", "release_date", "first_seen",
+                    F.datediff(F.to_date("first_seen"), F.col("release_date")).alias("lag_days")))
