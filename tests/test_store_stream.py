@@ -139,3 +139,14 @@ def test_payload_stream_rerun_repeats_nothing(spark, scratch):
     whole = streams.decode_any(pay)
     assert rows.count() == whole.count()
     assert rows.select("payload_id").distinct().count() == whole.select("payload_id").distinct().count()
+
+
+def test_outbox_rows_carry_text_and_chart_rows(spark, scratch):
+    store = os.path.join(scratch, "ob")
+    out = publish.build_outbox(spark, data_dir("sf0.01"), AS_OF, store=store).collect()
+    assert out
+    for r in out:
+        assert r.text and r.chart, (r.source, r.indicator_id)
+        assert all(row.period is not None for row in r.chart)
+    keys = [(r.source, r.indicator_id, r.reference_period) for r in out]
+    assert len(keys) == len(set(keys))
