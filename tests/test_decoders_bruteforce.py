@@ -298,3 +298,45 @@ def test_overlay_history_and_gap_run(spark, scale):
             assert (s.mean_252 is None) if len(tail) < 252 else abs(s.mean_252 - tail.mean()) < 1e-9
         else:
             assert s.status == "stale" and s.gap_pct is None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_decode_workbook(spark, scale):
+    import io
+    import zipfile
+    got = spark_rows(spark, scale, P.decode_workbook)
+    p = pd.read_parquet(f"{data_dir(scale)}/payloads.parquet")
+    p = p[(p.kind == "workbook") & (p.status == 200) & p.content.notna()]
+    want = []
+    for r in p.itertuples():
+        try:
+            xml = zipfile.ZipFile(io.BytesIO(r.content)).read("xl/worksheets/sheet1.xml").decode("utf-8")
+        except (zipfile.BadZipFile, KeyError):
+            want.append((r.payload_id, None, None, None))
+            continue
+        cells = {}
+        for ref, attrs, inner in re.findall(r'<c r="([A-Z]+\d+)"([^>]*)>(.*?)</c>', xml, re.S):
+            text = re.search(r"<t[^>]*>(.*?)</t>", inner, re.S)
+            num = re.search(r"<v>(.*?)</v>", inner, re.S)
+            if 't="inlineStr"' in attrs or 't="s"' in attrs or 't="str"' in attrs:
+                cells[ref] = ("s", text.group(1) if text else (num.group(1) if num else None))
+            elif num:
+                cells[ref] = ("n", float(num.group(1)))
+        rows = sorted({int(re.sub(r"[A-Z]+", "", k)) for k in cells})
+        for row in rows:
+            if row <= 5:
+                continue
+            a = cells.get(f"A{row}")
+            if not a or a[0] != "n":
+                continue
+            day = dt.date(1899, 12, 30) + dt.timedelta(days=math.floor(a[1]))
+            for col in "BCDEF":
+                label = cells.get(f"{col}5", (None, None))[1]
+                v = cells.get(f"{col}{row}")
+                want.append((r.payload_id, day, label, v[1] if v and v[0] == "n" else None))
+
+    def norm(x):
+        return None if x is None or (not isinstance(x, str) and pd.isna(x)) else x
+    g = sorted((tuple(norm(v) for v in t) for t in got[["payload_id", "period", "label", "value"]]
+                .itertuples(index=False)), key=repr)
+    assert g == sorted(want, key=repr)
