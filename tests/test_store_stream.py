@@ -150,3 +150,15 @@ def test_outbox_rows_carry_text_and_chart_rows(spark, scratch):
         assert all(row.period is not None for row in r.chart)
     keys = [(r.source, r.indicator_id, r.reference_period) for r in out]
     assert len(keys) == len(set(keys))
+
+
+def test_a_failing_feed_does_not_stop_the_others(spark, scratch):
+    tables = publish.load_tables(spark, data_dir("sf0.01"))
+    tables["payloads"] = tables["payloads"].drop("body")
+    statuses, _, merged = publish.due_all(spark, tables, AS_OF)
+    rows = {(r.source, r.indicator_id): r for r in statuses.collect()}
+    assert {k for k in rows if k[0] == "fuel_importers"} == {("fuel_importers", "diesel"),
+                                                             ("fuel_importers", "gasolina")}
+    assert all(r.status == "error" and r.text is None for k, r in rows.items() if k[0] == "fuel_importers")
+    assert any(r.status == "published" for k, r in rows.items() if k[0] != "fuel_importers")
+    assert merged is None
