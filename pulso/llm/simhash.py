@@ -6,9 +6,9 @@ which they differ by one bit at most, so blanking the right bit makes these segm
 fingerprint is therefore listed once per bit, under its segment with that bit blanked; equal entries
 are candidates, and the whole fingerprints decide.
 
-Large groups of near copies cost no pairs: entries are first linked to one member of their list, which
-joins most of a group; only lists that still hold several groups are then searched for pairs between
-groups.
+Large groups of near copies cost no pairs: each entry is first compared with the first of its list and
+with its neighbours in order of value, which joins most of a group; only lists that still hold several
+groups are then searched for pairs between groups.
 
 Defined results: NULL text counts as empty; a text of fewer words than a shingle is one shingle; a text
 without words has fingerprint zero and links like any other; repeated rows share a component; a
@@ -20,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulso.llm.common import land, whole_text
@@ -31,6 +31,9 @@ SHINGLE_WORDS, MAX_BITS, HASH_SEED = 4, 4, 42
 #: First bit and number of bits of each segment: with three, four differing bits leave one segment with at most one.
 SEGMENTS = [(0, 22), (22, 21), (43, 21)]
 
+#: How far back in its list each entry is compared before groups are formed.
+NEIGHBOURS = (1, 2)
+
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The fingerprint of one UTF-8 text as a signed 64-bit integer."""
@@ -61,28 +64,30 @@ def variants(value: Column) -> Column:
                      for first, width in SEGMENTS for i in range(width)])
 
 
-def close(a: str, b: str, max_bits: int) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
+def close(a: Column, b: Column, max_bits: int) -> Column:
+    return F.bit_count(a.bitwiseXOR(b)) <= max_bits
 
 
 def link(spark: SparkSession, values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(value, root) for every distinct fingerprint in ``values``: equal roots mean one component."""
     if max_bits > 2 * len(SEGMENTS) - 1:
         raise ValueError(f"{len(SEGMENTS)} segments find at most {2 * len(SEGMENTS) - 1} differing bits")
-    listed = values.select(F.explode(variants(F.col("value"))).alias("variant"), "value")
-    heads = listed.groupBy("variant").agg(F.min("value").alias("head"), F.max("value").alias("last")).filter("head < last")
-    shared = land(spark, listed.join(heads.select("variant", "head"), "variant"), "simhash-variants")
-    first = components(spark, shared.filter("value != head").filter(close("value", "head", max_bits))
-                       .select(F.col("value").alias("a"), F.col("head").alias("b")))
-    grouped = land(spark, shared.join(first, shared.value == first.node, "left").select(
-        "variant", "value", F.coalesce("root", "value").alias("root")), "simhash-groups")
-    mixed = grouped.groupBy("variant").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
-    others = grouped.join(mixed.filter("low < high").select("variant", "main"), "variant").filter("root != main")
-    pairs = others.select("variant", F.col("value").alias("other"), F.col("root").alias("a")).join(
-        grouped.select("variant", "value", F.col("root").alias("b")), "variant")
-    second = components(spark, pairs.filter("a != b").filter(close("other", "value", max_bits)).select("a", "b"))
-    roots = values.join(first, values.value == first.node, "left").select("value", F.coalesce("root", "value").alias("near"))
-    return roots.join(second, roots.near == second.node, "left").select("value", F.coalesce("root", "near").alias("root"))
+    ordered = Window.partitionBy("variant").orderBy("value")
+    beside = F.array(F.first("value").over(ordered), *[F.lag("value", n).over(ordered) for n in NEIGHBOURS])
+    listed = values.select(F.explode(variants(F.col("value"))).alias("variant"), "value").withColumn("beside", beside)
+    near = listed.select(F.col("value").alias("a"), F.filter("beside", lambda other: (other != F.col("value")) & close(
+        other, F.col("value"), max_bits)).alias("near")).filter(F.size("near") > 0)
+    first = components(spark, near.select("a", F.explode("near").alias("b")))
+    grouped = land(spark, values.join(first, values.value == first.node, "left").select("value", F.coalesce("root", "value").alias("root")),
+                   "simhash-groups")
+    whole = Window.partitionBy("variant")
+    mixed = grouped.select(F.explode(variants(F.col("value"))).alias("variant"), "value", "root").withColumns(
+        {"low": F.min("root").over(whole), "high": F.max("root").over(whole)}).filter("low < high")
+    others = mixed.filter("root > low").select("variant", F.col("value").alias("other"), F.col("root").alias("a"))
+    pairs = others.join(mixed.select("variant", "value", F.col("root").alias("b")), (others.variant == mixed.variant) & (
+        F.col("a") != F.col("b")) & close(F.col("other"), F.col("value"), max_bits))
+    second = components(spark, pairs.select("a", "b"))
+    return grouped.join(second, grouped.root == second.node, "left").select("value", F.coalesce(second.root, grouped.root).alias("root"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
