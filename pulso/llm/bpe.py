@@ -14,6 +14,8 @@ one text and its ids; repeated rows get equal results; an empty table gives no r
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,12 +34,19 @@ VOCABULARY = "word_bpe_49k.json"
 #: A chunk ends where this many low bits of the rolling hash are zero: every 1,024 bytes on average.
 CHUNK_BITS = 10
 
-#: A task forgets its chunks or words when it holds this many, which bounds its memory.
-CHUNKS_HELD, WORDS_HELD = 1 << 14, 1 << 19
+#: A Python worker keeps this many chunks and, twice over, this many words; the older ones go first.
+CHUNKS_HELD, WORDS_HELD = 1 << 14, 300_000
+
+#: What the vocabulary puts at the end of a word's last token, and how many words are encoded side by side.
+WORD_END, WORDS_AT_ONCE = b"</w>", 2048
 
 #: Rows whose results are handed over together.
 ROWS_OUT = 256
 
+#: White space, and a stop or comma between a letter and white space: a token of its own, so words are kept without it.
+SPACE_BYTES = [b" ", b"\n", b"\t", b"\r", b"\x0b", b"\x0c"]
+SPACE, STOP = re.compile(rb"[ \t-\r]"), re.compile(rb"(?<=[A-Za-z])([.,])(?=[ \t-\r])")
+
 BYTE_CODES = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 
 
@@ -75,15 +84,38 @@ class ChunkEncoder:
 
     def __init__(self, file: str | None = None):
         self.tokenizer = tokenizer(file)
+        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").encode().endswith(WORD_END) for i in range(size)])
         self.words: dict[bytes, tuple[bytes, bytes]] = {}
+        self.older: dict[bytes, tuple[bytes, bytes]] = {}
         self.chunks: dict[bytes, tuple[bytes, tuple[bytes, bytes], bytes] | None] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words not met before, all at once."""
-        new = [word for word in words if word not in self.words]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+        """Encode the words not held, all at once."""
+        new = words - self.words.keys()
+        again = new & self.older.keys()
+        self.words.update((word, self.older[word]) for word in again)
+        texts = [word.decode() for word in new - again]
+        plain = [text for text in texts if text.isalpha()]
+        for first in range(0, len(plain), WORDS_AT_ONCE):
+            self.learn_plain(plain[first:first + WORDS_AT_ONCE])
+        self.learn_each([text for text in texts if not text.isalpha()])
+
+    def learn_each(self, words: list[str]) -> None:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        self.words.update((w, (np.array(i, "<u4").tobytes(), d.encode())) for w, i, d in zip(new, ids, decoded))
+        self.words.update((w.encode(), (struct.pack(f"<{len(i)}I", *i), d.encode())) for w, i, d in zip(words, ids, decoded))
+
+    def learn_plain(self, words: list[str]) -> None:
+        """Encode words of letters side by side, which is faster: each ends with its only word-end token."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+        if len(ends) != len(words):  # a letter whose lower case is more than letters
+            return self.learn_each(words)
+        packed = ids.tobytes()
+        decoded = self.tokenizer.decode(ids.tolist(), skip_special_tokens=False).encode().split(WORD_END + b" ")
+        decoded = [text + WORD_END for text in decoded[:-1]] + decoded[-1:]
+        self.words.update((w.encode(), (packed[4 * a:4 * b], text)) for w, a, b, text in zip(words, [0, *ends], ends, decoded))
 
     def join(self, parts: list[tuple[bytes, bytes]]) -> tuple[bytes, bytes]:
         """Results side by side; decoded tokens are separated by a space."""
@@ -94,7 +126,7 @@ class ChunkEncoder:
         if len(self.chunks) > CHUNKS_HELD:
             self.chunks.clear()
         if len(self.words) > WORDS_HELD:
-            self.words.clear()
+            self.older, self.words = self.words, {}
         cut = [chunks(text) if text else [] for text in texts]
         new = {c: split_edges(c) for c in {c for parts in cut for c in parts} if c not in self.chunks}
         edges = {c: (head, tail) for c, (head, _, tail) in new.items()}
@@ -122,24 +154,28 @@ class ChunkEncoder:
         return found | ({len(parts): open_word} if open_word else {})
 
 
+@lru_cache(maxsize=1)
+def encoder(file: str | None) -> ChunkEncoder:
+    """The worker's encoder, which keeps what it learned from one task to the next."""
+    return ChunkEncoder(file)
+
+
 def split_edges(chunk: bytes) -> tuple[bytes, list[bytes], bytes | None]:
     """A chunk's text before its first white space, the words between, and the text after its last (None without any)."""
-    words = chunk.split()
-    if len(words) == 1 and words[0] == chunk:
+    edges = SPACE.search(chunk)
+    if not edges:
         return chunk, [], None
-    head = b"" if chunk[:1].isspace() or not words else words.pop(0)
-    tail = b"" if chunk[-1:].isspace() or not words else words.pop()
-    return head, words, tail
+    last = max(map(chunk.rfind, SPACE_BYTES))
+    return chunk[:edges.start()], STOP.sub(rb" \1", chunk[edges.start():last + 1]).split(), chunk[last + 1:]
 
 
 def encode_documents(docs: DataFrame, file: str | None = None) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id, ``n_tokens``, ``ids`` (packed little-endian unsigned 32-bit integers) and ``decoded``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(file)
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_OUT):
                 rows = batch.slice(first, ROWS_OUT)
-                found = encoder.encode(rows.column("text").to_pylist())
+                found = encoder(file).encode(rows.column("text").to_pylist())
                 yield pa.record_batch([rows.column("doc_id"), pa.array([len(ids) // 4 for ids, _ in found], pa.int64()),
                                        pa.array([ids for ids, _ in found], pa.binary()),
                                        pa.array([text.decode() for _, text in found], pa.string())],
