@@ -31,9 +31,14 @@ def _month_map() -> Column:
     return F.create_map(*pairs)
 
 
+def stripped(text) -> Column:
+    """Text without white space of any kind at either end (``trim`` removes spaces only)."""
+    return F.regexp_replace(_c(text), r"(?U)^\s+|\s+$", "")
+
+
 def month_from_name(name) -> Column:
     """Month number of a Portuguese month name in any case, with or without accents; else NULL."""
-    return F.try_element_at(_month_map(), fold(F.trim(_c(name))))
+    return F.try_element_at(_month_map(), fold(stripped((name))))
 
 
 # a pattern matching one Portuguese month name (accented or not), for use inside regular expressions
@@ -50,17 +55,17 @@ def month_start(year, month) -> Column:
 
 def parse_day_first(text) -> Column:
     """``dd/MM/yyyy`` (one- or two-digit day and month) to a date; NULL when not a valid date."""
-    return F.try_to_date(F.trim(_c(text)), "d/M/yyyy")
+    return F.try_to_date(stripped((text)), "d/M/yyyy")
 
 
 def parse_month_year(text, sep: str = "/") -> Column:
     """``M/yyyy`` or ``MM/yyyy`` to the first day of that month; NULL when invalid."""
-    return F.try_to_date(F.concat(F.lit("1" + sep), F.trim(_c(text))), f"d{sep}M{sep}yyyy")
+    return F.try_to_date(F.concat(F.lit("1" + sep), stripped((text))), f"d{sep}M{sep}yyyy")
 
 
 def parse_year_month_code(text) -> Column:
     """``yyyyMM`` to the first day of that month; NULL when invalid."""
-    t = F.trim(_c(text))
+    t = stripped((text))
     return F.when(F.regexp_like(t, F.lit(r"^\d{6}$")), F.try_to_date(t, "yyyyMM"))
 
 

@@ -153,11 +153,10 @@ def offence_feed(offence_months: DataFrame, ledger: DataFrame, as_of,
     kept = O.drop_all_zero_periods(counts, group=())
     per_region = kept.groupBy("region").agg(F.max("period").alias("reference_period"),
                                             F.count("count").alias("points"))
-    regions = (offence_months.select(F.explode(F.array(*[F.lit(r) for r in O.REGIONS])).alias("region"))
-               .distinct())
+    regions = offence_months.sparkSession.createDataFrame([(r,) for r in O.REGIONS], "region string")
     month_start = F.trunc(_d(as_of), "month")
     done = (ledger.where((F.col("source") == OFFENCE_SOURCE) & F.col("posted")
-                         & (F.col("run_date") >= month_start) & (F.col("run_date") <= _d(as_of)))
+                         & (F.trunc("run_date", "month") == month_start))
             .groupBy("source").agg(F.lit(True).alias("already")))
     d = (regions.join(per_region, "region", "left").withColumn("source", F.lit(OFFENCE_SOURCE))
          .join(done, "source", "left").withColumn("already", F.coalesce("already", F.lit(False))))
@@ -211,7 +210,7 @@ def gap_feed(payloads: DataFrame, history: DataFrame, ledger: DataFrame, as_of)
     report = G.gap_report(merged.where(F.col("date") <= _d(as_of)))
     long = G.by_fuel(merged)
     today = long.where(F.col("date") == _d(as_of)).select("fuel", F.lit(True).alias("today"))
-    fuels = long.select("fuel").distinct()
+    fuels = merged.sparkSession.createDataFrame([(f,) for f in G.FUELS], "fuel string")
     done = R.posted_on(ledger, as_of).where(F.col("source") == GAP_SOURCE).select(
         F.col("indicator_id").alias("fuel"), F.lit(True).alias("already"))
     d = (fuels.join(done, "fuel", "left").join(today, "fuel", "left").join(report, "fuel", "left")

@@ -106,7 +106,8 @@ def trailing_total(points: DataFrame, keys=("series_id",)) -> DataFrame:
     last = points.groupBy(*keys).agg(F.max("period").alias("last_period"))
     j = monthly.join(last, list(keys))
     last_month = F.last_day("last_period")
-    agg = (j.where(F.col("month_end") > F.add_months(last_month, -12))
+    first_month = F.add_months(F.trunc("last_period", "month"), -11)
+    agg = (j.where(F.col("month_end") >= first_month)
            .groupBy(*keys, "last_period")
            .agg(F.sum(F.when(F.col("month_end") == last_month, F.col("total"))).alias("month_total"),
                 F.sum("total").alias("total_12")))

@@ -49,7 +49,7 @@ def land_observations(spark: SparkSession, raw: DataFrame, history_path: str, qu
     bad = checked.where(F.col("reason").isNotNull())
     good = checked.where(F.col("reason").isNull()).select(
         "series_id", "period", nan_to_null("value").alias("value"), "fetched_at", "source")
-    bad.write.mode("append").parquet(quarantine_path)
+    ST.append_new_keys(spark, quarantine_path, bad, bad.columns, [])  # a repeated batch adds nothing
     batch = with_year(latest_fetch(good, ["series_id", "period"], ["source"]).select(*HISTORY_COLUMNS))
     schema = batch.schema
     if ST.path_exists(spark, history_path):

@@ -11,11 +11,13 @@ expressions.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulso.functions.dates import (MONTH_NAME_RE, add_business_days, month_from_name, month_start,
+from pulso.functions.dates import (MONTH_NAME_RE, add_business_days, month_from_name, month_start, stripped,
                                    parse_day_first, parse_month_year, parse_year_month_code)
 from pulso.operators.offences import MONTH_COLUMNS
 from pulso.sources import html as H
@@ -31,7 +33,7 @@ def landed(payloads: DataFrame, kind: str, binary: bool = False) -> DataFrame:
 
 def decimal_point_number(text) -> Column:
     """A number written with an optional decimal point (``-0.55``), else NULL (``...``, ``-``)."""
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    t = stripped(F.col(text) if isinstance(text, str) else text)
     return F.when(F.regexp_like(t, F.lit(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")), t.cast("double"))
 
 
@@ -56,12 +58,29 @@ DERIVED_LAG_BUSINESS_DAYS = 3
 MONTH_PHRASE = r"(?iU)(?<!\p{L})(" + MONTH_NAME_RE + r")\s+de\s+(\d{4})"
 
 
+def decode_entities(text) -> Column:
+    """Text with HTML entities (``&ccedil;``, ``&#231;``, ``&#xE7;``) as characters; unknown ones stay as they are."""
+    named = F.create_map(*[F.lit(x) for name, code in name2codepoint.items() for x in (name, chr(code))])
+
+    def decoded(part: Column) -> Column:
+        name = F.substring_index(part, ";", 1)
+        code = F.coalesce(F.when(name.rlike("^#[0-9]{1,7}$"), F.substr(name, F.lit(2)).try_cast("int")),
+                          F.when(name.rlike("^#[xX][0-9a-fA-F]{1,6}$"), F.conv(F.substr(name, F.lit(3)), 16, 10).try_cast("int")))
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        char = F.coalesce(F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")), F.try_element_at(named, name))
+        return F.when(F.contains(part, F.lit(";")) & char.isNotNull(),
+                      F.concat(char, F.substr(part, F.length(name) + 2))).otherwise(F.concat(F.lit("&"), part))
+
+    parts = F.split(text, "&")
+    return F.when(F.contains(text, F.lit("&")), F.concat(F.get(parts, F.lit(0)), F.array_join(
+        F.transform(F.slice(parts, F.lit(2), F.size(parts)), decoded), ""))).otherwise(text)
+
+
 def markup_text(html_text) -> Column:
     """Text of an HTML fragment: tags removed, text nodes separated by one space."""
     t = F.col(html_text) if isinstance(html_text, str) else html_text
     t = F.regexp_replace(t, r"(?s)<[^>]*>", " ")
-    t = F.regexp_replace(t, "&nbsp;|&#160;", " ")
-    return F.trim(F.regexp_replace(t, r"(?U)\s+", " "))
+    return stripped(F.regexp_replace(decode_entities(t), r"(?U)\s+", " "))
 
 
 def month_phrase(text) -> Column:
@@ -134,7 +153,7 @@ def decode_calendar_list(payloads: DataFrame) -> DataFrame:
     rows = p.select("payload_id", F.posexplode(_paired(udf("body"), 3)).alias("i", "t"))
     meta = F.col("t.f2")
     ref = F.when(F.contains(meta, F.lit(":")), parse_month_year(F.substring_index(meta, ":", -1)))
-    return rows.select("payload_id", (F.col("i") + 1).cast("int").alias("pos"), F.trim("t.f0").alias("title"),
+    return rows.select("payload_id", (F.col("i") + 1).cast("int").alias("pos"), stripped("t.f0").alias("title"),
                        parse_day_first("t.f1").alias("release_date"), ref.alias("reference_period"))
 
 
@@ -145,7 +164,7 @@ TITLE_SUFFIX = r"(?iU)[\s\-–]*(?<!\p{L})" + MONTH_NAME_RE + r"\s*/?\s*\d{4}\s*
 def split_reference_suffix(title) -> Column:
     """A release title without its trailing reference-month suffix, trimmed ("Survey 3 - Março 2025" → "Survey 3")."""
     t = F.col(title) if isinstance(title, str) else title
-    return F.trim(F.regexp_replace(t, TITLE_SUFFIX, ""))
+    return stripped(F.regexp_replace(t, TITLE_SUFFIX, ""))
 
 
 # "<month name>/<yyyy>" with no spaces around the slash
@@ -166,26 +185,26 @@ def decode_calendar_grid(payloads: DataFrame) -> DataFrame:
                                                  r"^[\s-]+|[\s-]+$", ""))
     out = rows.select("payload_id", (F.col("i") + 1).cast("int").alias("pos"), event.alias("event"),
                       parse_day_first("t.f1").alias("release_date"),
-                      F.nullif(F.trim("t.f2"), F.lit("")).alias("release_time"), ref.alias("reference_period"))
+                      F.nullif(stripped("t.f2"), F.lit("")).alias("release_time"), ref.alias("reference_period"))
     return out.na.drop(subset=["event", "release_date", "release_time", "reference_period"])
 
 
 def decode_result_table(payloads: DataFrame) -> DataFrame:
     """Result-table pages → one value per data row and series column, dates read per table."""
     p = landed(payloads, "result_html")
-    t = p.select("payload_id", H.table_rows_udf("table#grdResultados")("body").alias("rows"))
+    t = p.select("payload_id", H.table_rows_udf("table#grdResultados").asNondeterministic()("body").alias("rows"))
     t = t.where(F.size("rows") > 1)
     parts = F.aggregate(F.slice("rows", 2, F.size("rows")), F.lit(0),
-                        lambda acc, r: F.greatest(acc, F.size(F.split(F.coalesce(r[0], F.lit("")), "/"))))
+                        lambda acc, r: F.greatest(acc, F.size(F.split(F.coalesce(F.get(r, F.lit(0)), F.lit("")), "/"))))
     t = t.withColumn("_daily", parts == 3)
     cells = t.select("payload_id", "_daily", F.col("rows")[0].alias("header"),
                      F.posexplode(F.slice("rows", 2, F.size("rows"))).alias("i", "r"))
     per_col = cells.select("payload_id", "_daily", (F.col("i") + 1).cast("int").alias("row"),
-                           F.col("r")[0].alias("data"),
+                           F.get("r", F.lit(0)).alias("data"),
                            F.posexplode(F.slice("header", 2, F.size("header"))).alias("j", "label"),
                            F.col("r").alias("r"))
     period = F.when(F.col("_daily"), parse_day_first("data")).otherwise(parse_month_year("data"))
-    period = F.when(F.size(F.split(F.trim("data"), "/")) == F.when(F.col("_daily"), 3).otherwise(2), period)
+    period = F.when(F.size(F.split(stripped("data"), "/")) == F.when(F.col("_daily"), 3).otherwise(2), period)
     return per_col.select("payload_id", "row", "label", period.alias("period"),
                           decimal_point_number(F.try_element_at("r", F.col("j") + 2)).alias("value"))
 
@@ -194,7 +213,7 @@ def frame_link(payloads: DataFrame) -> DataFrame:
     """Survey pages → full link of the embedded result frame (``https://`` + host + ``src``)."""
     p = landed(payloads, "frame_html")
     src = H.attribute_udf("#frmResultados", "src")("body")
-    return p.select("payload_id", F.concat(F.lit("https://"), F.parse_url("url", F.lit("HOST")), src).alias("link"))
+    return p.select("payload_id", F.concat(F.lit("https://"), F.try_parse_url("url", F.lit("HOST")), src).alias("link"))
 
 
 def listing_date(payloads: DataFrame) -> DataFrame:
@@ -202,7 +221,7 @@ def listing_date(payloads: DataFrame) -> DataFrame:
     p = landed(payloads, "listing_html")
     title = H.first_text_udf("h5.card-title")("body")
     part = F.when(F.contains(title, F.lit(" - ")), F.substring_index(title, " - ", -1))
-    return p.select("payload_id", F.try_to_date(F.trim(part), "dd/MM/yyyy").alias("listing_date"))
+    return p.select("payload_id", F.try_to_date(stripped(part), "dd/MM/yyyy").alias("listing_date"))
 
 
 WORKBOOK_LINK_TEXT = "Séries temporais"
@@ -212,7 +231,7 @@ def find_workbook_link(payloads: DataFrame, phrase: str = WORKBOOK_LINK_TEXT) ->
     """Link pages → href of the workbook anchor (the last anchor with the first matching text)."""
     p = landed(payloads, "links_html")
     a = p.select("payload_id", H.anchors_udf("div.et_pb_tab_content")("body").alias("a"))
-    a = a.withColumn("a", F.transform("a", lambda x: F.struct(F.trim(x["text"]).alias("text"), x["href"].alias("href"))))
+    a = a.withColumn("a", F.transform("a", lambda x: F.struct(stripped(x["text"]).alias("text"), x["href"].alias("href"))))
     first = F.try_element_at(F.filter("a", lambda x: F.contains(x["text"], F.lit(phrase))), F.lit(1))["text"]
     same = F.filter("a", lambda x: x["text"] == first)
     return a.select("payload_id", F.try_element_at(same, F.lit(-1))["href"].alias("href"))
@@ -239,7 +258,7 @@ AMOUNT = r"média de:? ?([+\-–]?R\$ ?[+\-–]?\d+(?:,\d+)?)"
 def extract_gap_pages(payloads: DataFrame) -> DataFrame:
     """Daily gap pages → diesel and gasoline gap in percent and in R$ per litre, dated by fetch day."""
     p = landed(payloads, "prose_html")
-    nodes = H.text_nodes_udf("div.page-content.blog-content")("body")
+    nodes = H.text_nodes_udf("div.page-content.blog-content").asNondeterministic()("body")
     t = p.select("payload_id", F.to_date("fetched_at").alias("date"), F.coalesce(nodes, F.array()).alias("n"))
     marked = F.filter("n", lambda s: F.startswith(s, F.lit(GAP_MARKER)))
     pcts = F.transform(F.flatten(F.transform(marked, lambda s: F.regexp_extract_all(s, F.lit(PERCENT), 1))),

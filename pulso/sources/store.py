@@ -123,12 +123,12 @@ LEDGER_KEY = ["source", "indicator_id", "reference_period", "run_date"]
 
 
 def append_ledger(spark: SparkSession, path: str, outbox_path: str, published_keys: DataFrame,
-                  outbox_schema) -> DataFrame:
-    """Add posted ledger rows for this run's published keys, derived from what the outbox holds."""
+                  outbox_schema, run_date) -> DataFrame:
+    """Add posted ledger rows of ``run_date`` for this run's published keys, derived from what the outbox holds."""
     outbox = keyed_join(spark.read.schema(outbox_schema).parquet(outbox_path), published_keys, OUTBOX_KEY,
                         "left_semi")
     rows = outbox.select("source", "indicator_id", F.col("indicator_name"), "reference_period",
-                         F.lit(True).alias("posted"), "run_date")
+                         F.lit(True).alias("posted"), F.lit(run_date).cast("date").alias("run_date"))
     return append_new_keys(spark, path, rows, LEDGER_KEY, ["run_date"])
 
 

@@ -119,7 +119,7 @@ def _decode_one(content) -> dict:
     try:
         return {"error": None, "rows": series_rows(bytes(content))}
     except Exception as exc:  # a broken file must not fail the job
-        return {"error": f"{type(exc).__name__}: {exc}"[:500], "rows": None}
+        return {"error": f"{type(exc).__name__}: {exc}", "rows": None}
 
 
 @F.pandas_udf(DECODED)
