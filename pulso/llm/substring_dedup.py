@@ -187,7 +187,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     marked = land(spark, shared.groupBy("doc_id").agg(F.collect_set("symbol").alias("symbols")), "shared-symbols")
     windows = texts.join(marked, "doc_id").mapInArrow(window_rows, f"doc_id {kind}, place int, symbol long, window long")
     first = F.min("doc_id").over(Window.partitionBy("symbol", "window"))
-    repeated = windows.withColumn("first", first).filter("first < doc_id")
+    # By symbol alone: neighbouring windows of a text then travel side by side and compress well.
+    repeated = windows.repartition("symbol").withColumn("first", first).filter("first < doc_id")
     places = land(spark, repeated.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "repeated-windows")
     return texts.join(places, "doc_id", "left").mapInArrow(kept_rows, f"doc_id {kind}, n_words long, n_removed long, kept_text string")
 
