@@ -15,7 +15,11 @@ executor never replays the whole lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +33,8 @@ from pulso.operators.catalog import REPORT_KINDS, bind_measures
 from pulso.operators.points import clean_points
 from pulso.sources.payloads import extract_gap_pages
 
+log = logging.getLogger(__name__)
+
 DISPLAY = ("source", "multiplier", "report_kind", "chart_kind", "freq", "unit", "transform", "event",
            "name", "subtitle", "icon")
 
@@ -68,38 +74,71 @@ def due_points(observations: DataFrame, catalog: DataFrame, due: DataFrame, as_o
     return measures.join(pts, "series_id").withColumn("value", F.col("value") * F.col("multiplier"))
 
 
-def chart_rows(scaled: DataFrame) -> DataFrame:
-    """``indicator_id, chart`` with every chart row of the indicator, chosen by its catalog chart kind."""
-    def unify(df: DataFrame, **cols) -> DataFrame:
-        fields = []
-        for f in CHART_ROW.fields:
-            src = cols.get(f.name, f.name if f.name in df.columns else None)
-            c = F.col(src) if isinstance(src, str) else (src if src is not None else F.lit(None))
-            fields.append(c.cast(f.dataType).alias(f.name))
-        return df.select("indicator_id", F.struct(*fields).alias("row"), F.col("_o").alias("_o"))
-
-    def kind(k: str) -> DataFrame:
-        return scaled.where(F.col("chart_kind") == k)
-
-    parts = [
-        unify(CH.chart_lines(kind("lines")).withColumn("_o", F.col("period")), panel=F.lit("lines")),
-        unify(CH.chart_stack(kind("stack")).withColumn("_o", F.col("period"))),
-        unify(CH.chart_signed_stack(kind("signed_stack")).withColumn("_o", F.col("period"))),
-        unify(CH.chart_signed_bars(kind("signed_bars")).withColumn("_o", F.col("period"))),
-        unify(CH.chart_paired_rates(kind("paired_rates")).withColumn("_o", F.col("period"))),
-        unify(CH.chart_monthly_flow(kind("monthly_flow")).withColumn("_o", F.col("month_end")),
-              panel=F.lit("flow"), period="month_end"),
-        unify(CH.chart_year_end(kind("year_end")).withColumn("_o", F.make_date("year", F.lit(12), F.lit(31))),
-              panel=F.lit("year_end"), period=F.make_date("year", F.lit(12), F.lit(31))),
-        unify(CH.chart_overlay(kind("overlay")).withColumn("_o", F.col("period")), panel=F.lit("overlay"),
-              label_pos="label_value"),
-    ]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return (rows.groupBy("indicator_id")
-            .agg(F.array_sort(F.collect_list(F.struct("_o", "row"))).alias("_rows"))
-            .select("indicator_id", F.transform("_rows", lambda s: s["row"]).alias("chart")))
+def built_by_kind(builders: dict[str, Callable[[], DataFrame]], empty: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows of all ``builders``, and the kinds whose builder failed.
+
+    All kinds are built in one job. Only if that fails is each kind built by itself, so that one
+    builder's failure costs no other kind its rows.
+    """
+    def build(kinds) -> DataFrame:
+        return reduce(DataFrame.unionByName, [builders[kind]() for kind in kinds], empty).checkpoint(eager=True)
+
+    try:
+        return build(builders), []
+    except Exception as error:
+        log.warning("building kind by kind after a failure: %s", error)
+    built, failed = empty, []
+    for kind in builders:
+        try:
+            built = built.unionByName(build([kind]))
+        except Exception as error:
+            log.warning("kind %s failed: %s", kind, error)
+            failed.append(kind)
+    return built, failed
+
+
+def no_texts(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "indicator_id string, text string")
+
+
+def no_charts(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], T.StructType([T.StructField("indicator_id", T.StringType()),
+                                                   T.StructField("chart", T.ArrayType(CHART_ROW))]))
+
+
+def chart_builders(scaled: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Per chart kind, a function that gives ``indicator_id, chart`` with every chart row of its indicators."""
+    def builder(kind: str, period: str | Column = "period", **columns) -> Callable[[], DataFrame]:
+        def build() -> DataFrame:
+            rows = getattr(CH, f"chart_{kind}")(scaled.where(F.col("chart_kind") == kind))
+            rows = rows.withColumn("period", F.col(period) if isinstance(period, str) else period).withColumns(columns)
+            row = F.struct(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in CHART_ROW.fields])
+            return (rows.groupBy("indicator_id").agg(F.array_sort(F.collect_list(F.struct("period", row.alias("row")))).alias("_rows"))
+                    .select("indicator_id", F.transform("_rows", lambda s: s["row"]).alias("chart")))
+        return build
+
+    return {
+        "lines": builder("lines", panel=F.lit("lines")),
+        "stack": builder("stack"),
+        "signed_stack": builder("signed_stack"),
+        "signed_bars": builder("signed_bars"),
+        "paired_rates": builder("paired_rates"),
+        "monthly_flow": builder("monthly_flow", "month_end", panel=F.lit("flow")),
+        "year_end": builder("year_end", F.make_date("year", F.lit(12), F.lit(31)), panel=F.lit("year_end")),
+        "overlay": builder("overlay", panel=F.lit("overlay"), label_pos=F.col("label_value")),
+    }
+
+
+def with_charts(statuses: DataFrame, scaled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``statuses`` and the published indicators' charts; where a chart cannot be built, the status is ``error``."""
+    published = statuses.where(F.col("status") == "published").select("indicator_id")
+    charts, failed = built_by_kind(chart_builders(scaled.join(published, "indicator_id", "left_semi")), no_charts(scaled.sparkSession))
+    if failed:
+        lost = (F.col("status") == "published") & F.col("chart_kind").isin(failed)
+        statuses = statuses.withColumns({"status": F.when(lost, "error").otherwise(F.col("status")),
+                                         "text": F.when(~F.coalesce(lost, F.lit(False)), F.col("text"))})
+    return statuses, charts
 
 
 def catalog_feed(calendar: DataFrame, catalog: DataFrame, observations: DataFrame, ledger: DataFrame, as_of,
@@ -131,7 +170,7 @@ def catalog_feed(calendar: DataFrame, catalog: DataFrame, observations: DataFram
     publishable = d.where(F.col("status") == "published").select("indicator_id").distinct()
     to_build = scaled.join(publishable, "indicator_id", "left_semi")
     latest = RP.measure_metrics(to_build.where(F.col("report_kind").isin(*RP.FROM_LATEST))).checkpoint(eager=True)
-    texts = RP.texts(to_build, latest)
+    texts, _ = built_by_kind(RP.text_builders(to_build, latest), no_texts(scaled.sparkSession))
     d = d.join(texts, "indicator_id", "left")
     status = F.when((F.col("status") == "published") & F.col("text").isNull(), F.lit("error")).otherwise(
         F.col("status"))
@@ -157,9 +196,9 @@ def offence_feed(offence_months: DataFrame, ledger: DataFrame, as_of,
     month_start = F.trunc(_d(as_of), "month")
     done = (ledger.where((F.col("source") == OFFENCE_SOURCE) & F.col("posted")
                          & (F.trunc("run_date", "month") == month_start))
-            .groupBy("source").agg(F.lit(True).alias("already")))
-    d = (regions.join(per_region, "region", "left").withColumn("source", F.lit(OFFENCE_SOURCE))
-         .join(done, "source", "left").withColumn("already", F.coalesce("already", F.lit(False))))
+            .groupBy(F.col("indicator_id").alias("region")).agg(F.lit(True).alias("already")))
+    d = (regions.join(per_region, "region", "left").join(done, "region", "left")
+         .withColumn("already", F.coalesce("already", F.lit(False))))
     fresh = F.coalesce(F.col("reference_period") == month_before(_d(as_of)), F.lit(False))
     d = d.withColumn("status", status_rule(F.col("already"), F.col("points"), fresh, F.lit(True)))
     series = kept.select("region", "period", F.col("count").cast("double").alias("value"))

@@ -16,6 +16,8 @@ Wording is free to change; the numbers and sign rules are fixed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,7 +141,8 @@ def report_balance(scaled: DataFrame) -> DataFrame:
 
 
 def percent_from(last: DataFrame) -> DataFrame:
-    last = last.withColumn("rate", F.col("value")).withColumn("direction", T.direction("rate", zero="down"))
+    last = last.withColumn("rate", W.shown_rate(F.col("pct_1"), F.col("acc_12")))
+    last = last.withColumn("direction", T.direction("rate", zero="down"))
     line = F.concat_ws(" ", F.concat(F.col("label"), F.lit(":")), T.pct_text("rate"),
                        F.concat(F.lit("["), T.or_na(F.col("direction")), F.lit("]")))
     return with_text(last, line).select("indicator_id", "pos", "label", "period", "rate", "direction", "text")
@@ -147,7 +150,7 @@ def percent_from(last: DataFrame) -> DataFrame:
 
 def report_percent(scaled: DataFrame) -> DataFrame:
     """Per measure: latest rate (sign kept) with a direction word (zero is down)."""
-    return percent_from(latest_rows(scaled))
+    return percent_from(measure_metrics(scaled))
 
 
 def report_flow(scaled: DataFrame) -> DataFrame:
@@ -268,21 +271,15 @@ FROM_LATEST = {
 }
 
 
-def texts(scaled: DataFrame, latest: DataFrame | None = None) -> DataFrame:
-    """One ``(indicator_id, text)`` per indicator, each built by its catalog report kind.
+def text_builders(scaled: DataFrame, latest: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Per report kind, a function that gives ``(indicator_id, text)`` for its indicators.
 
-    The per-measure kinds share one :func:`measure_metrics` pass (pass it as
-    ``latest`` to reuse a materialised copy); fiscal, balance, flow and stock
-    reports read the scaled points. An indicator whose kind has no builder
-    gets no row here (its status is ``error`` upstream).
+    The per-measure kinds read ``latest``, one shared :func:`measure_metrics` pass; fiscal, balance, flow
+    and stock reports read the scaled points. An indicator whose kind has no builder gets no text (its
+    status is ``error`` upstream).
     """
-    kind = F.col("report_kind")
-    if latest is None:
-        latest = measure_metrics(scaled.where(kind.isin(*FROM_LATEST)))
-    parts = [build(latest.where(kind == k)) for k, build in FROM_LATEST.items()]
-    parts += [build(scaled.where(kind == k)) for k, build in BUILDERS.items() if k not in FROM_LATEST]
-    out = None
-    for part in parts:
-        part = part.select("indicator_id", "text").distinct()
-        out = part if out is None else out.unionByName(part)
-    return out
+    def builder(kind: str) -> Callable[[], DataFrame]:
+        build, rows = (FROM_LATEST[kind], latest) if kind in FROM_LATEST else (BUILDERS[kind], scaled)
+        return lambda: build(rows.where(F.col("report_kind") == kind)).select("indicator_id", "text").distinct()
+
+    return {kind: builder(kind) for kind in BUILDERS}

@@ -60,6 +60,14 @@ def accumulated_growth(value="value", n: int = 12, keys=("series_id",), order="p
     return safe_ratio_pct(rolling_sum(value, n, keys, order), rolling_sum(value, n, keys, order, offset=n))
 
 
+def shown_rate(monthly: Column, accumulated: Column) -> Column:
+    """The rate a measure shows: its value, or, where the values are index levels, the monthly change of
+    measure 1 and the accumulated growth of measure 2."""
+    levels = F.col("transform") == "index_to_rates"
+    return (F.when(levels & (F.col("pos") == 1), monthly).when(levels & (F.col("pos") == 2), accumulated)
+            .otherwise(F.col("value")))
+
+
 def diff_bps(value="value", n: int = 1, keys=("series_id",), order="period") -> Column:
     """``(x[t] - x[t-n]) * 100``: a change of a rate in basis points."""
     return (_col(value) - value_n_back(value, n, keys, order)) * 100

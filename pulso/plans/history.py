@@ -1,9 +1,9 @@
 """History jobs: land raw fetches as a clean history, merge new fetches into it, overlay pages.
 
 The stored observation history holds one row per ``(series_id, period)``,
-partitioned by ``source`` and the period's ``year``: a batch of new fetches
-(recent points plus a few late ones) only rewrites the publisher-years it
-touches, not the whole history. Landing is idempotent: the winner of a key is decided by the same
+partitioned by the period's ``year``: a batch of new fetches (recent points
+plus a few late ones) only rewrites the years it touches, and a key stays in
+its partition even when its source changes. Landing is idempotent: the winner of a key is decided by the same
 rule on old and new rows together, so landing the same input twice leaves
 the history unchanged.
 """
@@ -23,7 +23,7 @@ from pulso.sources import store as ST
 from pulso.sources.tables import SCHEMAS, nan_to_null
 
 HISTORY_COLUMNS = ["series_id", "period", "value", "fetched_at", "source"]
-HISTORY_PARTITIONS = ["source", "year"]
+HISTORY_PARTITIONS = ["year"]
 
 
 def with_year(df: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def quarantine_reason():
 def land_observations(spark: SparkSession, raw: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
     """Land raw fetches into the history at ``history_path``; bad rows go to ``quarantine_path``.
 
-    Only the ``(source, year)`` partitions present in the batch are rewritten.
+    Only the years present in the batch are rewritten.
     Returns the stored history.
     """
     checked = raw.withColumn("reason", quarantine_reason())

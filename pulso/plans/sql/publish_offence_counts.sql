@@ -12,14 +12,13 @@ WITH u AS (
 ), per AS (
   SELECT region, max(period) AS reference_period, count(count) AS points FROM kept GROUP BY region
 ), done AS (
-  SELECT count(*) > 0 AS already FROM ledger
-  WHERE source = 'public_safety' AND posted AND run_date BETWEEN DATE '2026-12-01' AND DATE '2026-12-15'
-), regions AS (
-  SELECT DISTINCT region FROM (VALUES ('estado'), ('capital')) v(region)
-  WHERE EXISTS (SELECT 1 FROM offence_months)
+  SELECT DISTINCT indicator_id AS region FROM ledger
+  WHERE source = 'public_safety' AND posted AND run_date BETWEEN DATE '2026-12-01' AND DATE '2026-12-31'
+), regions(region) AS (
+  VALUES ('estado'), ('capital')
 )
 SELECT regions.region, per.reference_period,
-  CASE WHEN (SELECT already FROM done) THEN 'already_published'
+  CASE WHEN regions.region IN (SELECT region FROM done WHERE region IS NOT NULL) THEN 'already_published'
        WHEN coalesce(per.points, 0) = 0 THEN 'no_data'
        WHEN per.reference_period IS DISTINCT FROM DATE '2026-11-01' THEN 'stale'
        ELSE 'published' END AS status,

@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ["observations", "catalog", "calendar", "ledger", "payloads", "gap_history", "offence_months"]
+TABLES = ["observations", "catalog", "calendar", "ledger", "payloads", "gap_history", "offence_months",
+          "outbox"]
 
 
 def data_dir(scale: str) -> str:

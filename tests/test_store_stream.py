@@ -8,8 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from compare import assert_same, data_dir
+from pulso.operators import charts
 from pulso.operators import publish as PB
-from pulso.plans import history, publish
+from pulso.plans import history, publish, reports
 from pulso.plans import sql as reference_sql
 from pulso.sources import store as ST
 from pulso.sources.tables import read_table
@@ -162,3 +163,35 @@ def test_a_failing_feed_does_not_stop_the_others(spark, scratch):
     assert all(r.status == "error" and r.text is None for k, r in rows.items() if k[0] == "fuel_importers")
     assert any(r.status == "published" for k, r in rows.items() if k[0] != "fuel_importers")
     assert merged is None
+
+
+def test_a_failing_chart_builder_costs_only_its_kind(spark, monkeypatch):
+    """The builder fails while its rows are computed, not while it is planned."""
+    day = dt.date(2026, 9, 1)
+    scaled = spark.createDataFrame([("a", 1, "x", day, 1.0, "rates", "lines"), ("b", 1, "y", day, 2.0, "balance", "signed_bars")],
+                                   "indicator_id string, pos int, label string, period date, value double, report_kind string, chart_kind string")
+    statuses = scaled.select("indicator_id", "chart_kind", F.lit("published").alias("status"), F.lit("text").alias("text"))
+    build = charts.chart_lines
+    broken = F.when(F.col("value") > 0, F.raise_error(F.lit("broken")).cast("double"))
+    monkeypatch.setattr(charts, "chart_lines", lambda rows: build(rows).withColumn("value", broken))
+    got, drawn = PB.with_charts(statuses, scaled)
+    assert {(r.indicator_id, r.status, r.text) for r in got.collect()} == {("a", "error", None), ("b", "published", "text")}
+    assert [(r.indicator_id, len(r.chart)) for r in drawn.collect()] == [("b", 1)]
+
+
+def test_percent_report_derives_rates_from_index_levels(spark, scratch):
+    """The catalog copy marks every published-rate indicator as holding index levels."""
+    land = os.path.join(scratch, "levels")
+    cat = read_table(spark, data_dir("sf0.01"), "catalog")
+    cat.withColumn("transform", F.when(F.col("report_kind") == "percent", "index_to_rates")
+                   .otherwise(F.col("transform"))).write.parquet(f"{land}/catalog.parquet")
+    read_table(spark, data_dir("sf0.01"), "observations").write.parquet(f"{land}/observations.parquet")
+    assert_same(reports.report_percent(spark, land), reference_sql.load("report_percent"), land, ignore=("text",))
+
+
+def test_a_key_that_changes_its_source_is_stored_once(spark, scratch):
+    rows = "series_id string, period date, value double, fetched_at timestamp_ntz, source string"
+    for day, source in ((1, "old"), (2, "new")):
+        raw = spark.createDataFrame([("s", dt.date(2025, 1, 1), float(day), dt.datetime(2025, 2, day), source)], rows)
+        stored = history.land_observations(spark, raw, f"{scratch}/history", f"{scratch}/quarantine")
+    assert [(r.value, r.source) for r in stored.collect()] == [(2.0, "new")]
