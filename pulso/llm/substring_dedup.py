@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,8 +131,26 @@ def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
             yield part, part.column("text").to_pylist()
 
 
+def least_ranks(keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For every row, the least of the ``ranks`` that stand beside an equal key."""
+    order = np.lexsort((ranks, keys))
+    heads = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    least = np.empty_like(ranks)
+    least[order] = np.repeat(ranks[order][heads], np.diff(np.r_[heads, len(order)]))
+    return least
+
+
+def id_ranks(rows: pa.RecordBatch) -> np.ndarray:
+    """The rank of every row's doc_id, equal for equal ids."""
+    return pc.rank(rows.column("doc_id"), sort_keys="ascending", tiebreaker="dense").to_numpy().astype(np.int64)
+
+
 def symbol_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, symbol) for the symbols that stand for a text's windows."""
+    """(doc_id, symbol, settled) for the symbols that stand for a text's windows.
+
+    A symbol that several documents of a portion have is settled: they share it. One unsettled row then
+    speaks for all of them, so that a passage of very many documents sends few rows to the symbol's task.
+    """
     for rows, texts in portions(batches):
         words, text = word_hashes(texts)
         if len(words) < WINDOW:
@@ -139,11 +158,20 @@ def symbol_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fits = np.flatnonzero(text[WINDOW - 1:] == text[:len(text) - WINDOW + 1])
         symbol, text = window_symbols(words, text)[fits], text[fits]
         new = np.flatnonzero(np.r_[True, (symbol[1:] != symbol[:-1]) | (text[1:] != text[:-1])][:len(fits)])
-        yield pa.record_batch([rows.column("doc_id").take(pa.array(text[new])), pa.array(symbol[new])], ["doc_id", "symbol"])
+        symbol, text = symbol[new], text[new]
+        ranks = id_ranks(rows)[text]
+        later = ranks > least_ranks(symbol, ranks)
+        spoken = np.flatnonzero(~later & np.isin(symbol, symbol[later]))
+        at = np.r_[np.arange(len(text)), spoken]
+        yield pa.record_batch([rows.column("doc_id").take(pa.array(text[at])), pa.array(symbol[at]),
+                               pa.array(np.r_[later, np.ones(len(spoken), bool)])], ["doc_id", "symbol", "settled"])
 
 
 def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, place, symbol, window) for the windows whose symbol is among the row's ``symbols``."""
+    """(doc_id, place, symbol, window, settled) for the windows whose symbol is among the row's ``symbols``.
+
+    A window that a smaller document of the same portion has is settled: it is repeated.
+    """
     for rows, texts in portions(batches):
         words, text = word_hashes(texts)
         if len(words) < WINDOW:
@@ -153,9 +181,13 @@ def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = np.unique(rows.column("symbols").flatten().to_numpy(zero_copy_only=False))
         hit = np.isin(symbol, shared)
         at, text_of = fits[hit], text_of[hit]
+        if not len(at):
+            continue
         place = at - np.searchsorted(text, text_of)
+        window, ranks = window_hashes(words)[at], id_ranks(rows)[text_of]
         yield pa.record_batch([rows.column("doc_id").take(pa.array(text_of)), pa.array(place.astype(np.int32)),
-                               pa.array(symbol[hit]), pa.array(window_hashes(words)[at])], ["doc_id", "place", "symbol", "window"])
+                               pa.array(symbol[hit]), pa.array(window), pa.array(ranks > least_ranks(window, ranks))],
+                              ["doc_id", "place", "symbol", "window", "settled"])
 
 
 def kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,14 +213,16 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id, ``n_words``, ``n_removed`` and ``kept_text``, its kept words joined by spaces."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", whole_text("text").cast("binary").alias("text"))
-    symbols = texts.mapInArrow(symbol_rows, f"doc_id {kind}, symbol long")
-    alike = Window.partitionBy("symbol")
-    shared = symbols.withColumns({"low": F.min("doc_id").over(alike), "high": F.max("doc_id").over(alike)}).filter("low < high")
+    # Settled rows need no comparison; grouping them by document keeps them out of a frequent symbol's task.
+    own = F.when(F.col("settled"), F.col("doc_id"))
+    symbols = texts.mapInArrow(symbol_rows, f"doc_id {kind}, symbol long, settled boolean").withColumn("own", own)
+    alike = Window.partitionBy("symbol", "own")
+    shared = symbols.withColumns({"low": F.min("doc_id").over(alike), "high": F.max("doc_id").over(alike)}).filter("settled or low < high")
     marked = land(spark, shared.groupBy("doc_id").agg(F.collect_set("symbol").alias("symbols")), "shared-symbols")
-    windows = texts.join(marked, "doc_id").mapInArrow(window_rows, f"doc_id {kind}, place int, symbol long, window long")
-    first = F.min("doc_id").over(Window.partitionBy("symbol", "window"))
-    # By symbol alone: neighbouring windows of a text then travel side by side and compress well.
-    repeated = windows.repartition("symbol").withColumn("first", first).filter("first < doc_id")
+    windows = texts.join(marked, "doc_id").mapInArrow(window_rows, f"doc_id {kind}, place int, symbol long, window long, settled boolean")
+    first = F.min("doc_id").over(Window.partitionBy("symbol", "own", "window"))
+    # By symbol, not by window: neighbouring windows of a text then travel side by side and compress well.
+    repeated = windows.withColumn("own", own).repartition("symbol", "own").withColumn("first", first).filter("settled or first < doc_id")
     places = land(spark, repeated.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "repeated-windows")
     return texts.join(places, "doc_id", "left").mapInArrow(kept_rows, f"doc_id {kind}, n_words long, n_removed long, kept_text string")
 

@@ -9,6 +9,7 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,3 +173,16 @@ def test_conversations_read_back(spark):
     got = {r["conv_id"]: ([(t["role"], t["text"]) for t in r["turns"]], r["trained"]) for r in rows.collect()}
     assert got[1] == ([("assistant", t or "") for t in odd_texts], "".join(t or "" for t in odd_texts))
     assert got[2] == ([("", ""), ("us\ner%0A", "hi")], "") and got[3] == ([("user", "x")], "")
+
+
+def test_a_passage_of_most_documents_sends_few_rows_to_one_task(spark):
+    shared = words(11, 60)
+    texts = [words(i + 20, 30) + " " + shared for i in range(500)]
+    rows = {r["doc_id"]: r["n_removed"] for r in substring_dedup.remove_repeats(spark, docs(spark, texts).repartition(4)).collect()}
+    assert rows == {i: 60 if i else 0 for i in range(500)}
+    table = pa.RecordBatch.from_pydict({"doc_id": range(500), "text": [t.encode() for t in texts]})
+    symbols = pa.Table.from_batches(substring_dedup.symbol_rows([table])).to_pandas()
+    assert symbols[~symbols.settled].groupby("symbol").doc_id.nunique().max() == 1
+    marked = table.append_column("symbols", pa.array([symbols.symbol[symbols.settled].unique()] * 500))
+    windows = pa.Table.from_batches(substring_dedup.window_rows([marked])).to_pandas()
+    assert windows[~windows.settled].groupby("window").doc_id.nunique().max() == 1 and windows.settled.sum() >= 11 * 499
