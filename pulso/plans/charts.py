@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulso.functions.dates import MONTHS_PT
 from pulso.operators import charts as CH
+from pulso.operators import windows as W
 from pulso.plans.reports import DISPLAY
-from pulso.operators.catalog import indicator_points
+from pulso.operators.catalog import REPORT_KINDS, indicator_points
 from pulso.plans.common import points, table
 
 
@@ -54,3 +58,38 @@ def chart_year_end(spark: SparkSession, base_dir: str) -> DataFrame:
 def chart_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overlay chart rows for vehicle and offence indicators."""
     return CH.chart_overlay(kinds_points(spark, base_dir, "grouped", "counts"))
+
+
+def rates_for_levels(scaled: DataFrame) -> DataFrame:
+    """Points of indicators marked ``index_to_rates`` as rates: measure 1 monthly, measure 2 over twelve months."""
+    keys, marked = ("indicator_id", "pos"), F.col("transform") == "index_to_rates"
+    rated = scaled.withColumns({"_mom": W.pct_change("value", 1, keys), "_acc": W.accumulated_growth("value", 12, keys)})
+    value = (F.when(marked & (F.col("pos") == 1), F.col("_mom")).when(marked & (F.col("pos") == 2), F.col("_acc"))
+             .otherwise(F.col("value")))
+    return rated.withColumn("value", value).drop("_mom", "_acc")
+
+
+def chart_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chart rows of every indicator in one table, with axis and value labels ready to draw.
+
+    All charts read the same reduced points. Charts of one measure carry its label; year-end bars are dated
+    31 December and keep their own axis label.
+    """
+    scaled = kinds_points(spark, base_dir, *REPORT_KINDS)
+
+    def of(*kinds: str) -> DataFrame:
+        return scaled.where(F.col("report_kind").isin(*kinds))
+
+    month = F.get(F.array(*[F.lit(m[:3]) for m in MONTHS_PT]), F.month("period") - 1)
+    axis = F.concat(month, F.lit("/"), F.date_format("period", "yy"))
+    no_panel = F.lit(None).cast("string")
+    first = table(spark, base_dir, "catalog").select("indicator_id", F.get("measures", F.lit(0))["label"].alias("measure"))
+    flows = CH.chart_monthly_flow(of("flow")).withColumnRenamed("month_end", "period").join(first, "indicator_id")
+    years = CH.chart_year_end(of("stock")).withColumn("period", F.make_date("year", F.lit(12), F.lit(31))).join(first, "indicator_id")
+    with_panels = [CH.chart_signed_stack(of("fiscal")), CH.chart_paired_rates(rates_for_levels(of("percent"))),
+                   CH.chart_signed_bars(of("balance")), CH.chart_stack(of("components"))]
+    without = [flows, CH.chart_lines(of("rates", "index")), CH.chart_overlay(of("grouped", "counts"))]
+    rows = [c.withColumn("x_label", axis) for c in with_panels + [c.withColumn("panel", no_panel) for c in without]]
+    columns = ["indicator_id", "panel", "measure", "period", "value", "x_label"]
+    book = reduce(DataFrame.union, [c.select(columns) for c in rows + [years.withColumn("panel", no_panel)]])
+    return book.withColumn("value_label", F.format_number("value", 2))

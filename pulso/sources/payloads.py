@@ -90,14 +90,18 @@ def month_phrase(text) -> Column:
     return F.when(name != "", month_start(F.when(year != "", year), month_from_name(name)))
 
 
-def decode_agenda_json(payloads: DataFrame) -> DataFrame:
-    """Agenda responses → calendar rows, plus a derived follow-up event three business days later."""
+def agenda_items(payloads: DataFrame) -> DataFrame:
+    """Agenda responses → one calendar row per listed event."""
     p = landed(payloads, "agenda_json")
-    items = (p.select("payload_id", F.explode(F.from_json("body", AGENDA)["conteudo"]).alias("e"))
-             .select("payload_id", F.col("e.evento").alias("event"),
-                     F.try_to_date(F.substring("e.dataEvento", 1, 10), "yyyy-MM-dd").alias("release_date"),
-                     month_phrase(markup_text("e.descricao")).alias("reference_period"),
-                     F.lit(False).alias("derived")))
+    return (p.select("payload_id", F.explode(F.from_json("body", AGENDA)["conteudo"]).alias("e"))
+            .select("payload_id", F.col("e.evento").alias("event"),
+                    F.try_to_date(F.substring("e.dataEvento", 1, 10), "yyyy-MM-dd").alias("release_date"),
+                    month_phrase(markup_text("e.descricao")).alias("reference_period"),
+                    F.lit(False).alias("derived")))
+
+
+def with_follow_ups(items: DataFrame) -> DataFrame:
+    """Agenda rows plus the follow-up event three business days after each of its parents."""
     follow = (items.where(F.col("event") == DERIVED_FROM)
               .select("payload_id", F.lit(DERIVED_EVENT).alias("event"),
                       add_business_days("release_date", DERIVED_LAG_BUSINESS_DAYS).alias("release_date"),
@@ -105,6 +109,11 @@ def decode_agenda_json(payloads: DataFrame) -> DataFrame:
     return items.unionByName(follow)
 
 
+def decode_agenda_json(payloads: DataFrame) -> DataFrame:
+    """Agenda responses → calendar rows, plus a derived follow-up event three business days later."""
+    return with_follow_ups(agenda_items(payloads))
+
+
 LONG_RECORDS = T.ArrayType(T.StructType([T.StructField("V", T.StringType()), T.StructField("D3C", T.StringType()),
                                          T.StructField("D2N", T.StringType())]))
 
