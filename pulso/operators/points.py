@@ -68,3 +68,13 @@ def clean_points(observations: DataFrame, as_of=None, with_source: bool = False)
     obs = obs.select("series_id", "period", nan_to_null("value").alias("value"), "fetched_at",
                      *(["source"] if with_source else []))
     return latest_fetch(obs, ["series_id", "period"], ["source"] if with_source else None)
+
+
+def points_of_series(observations: DataFrame, series: DataFrame, as_of=None) -> DataFrame:
+    """Points of the series in ``series`` (column ``series_id``) only.
+
+    The kept fetches are dealt by series and period before they are reduced. Without that, a join too big to
+    broadcast would leave all fetches of one series to one task, and Spark could not split it.
+    """
+    kept = observations.join(series, "series_id", "left_semi").repartition("series_id", "period")
+    return clean_points(kept, as_of=as_of)

@@ -30,7 +30,7 @@ from pulso.operators import offences as O
 from pulso.operators import releases as R
 from pulso.operators import reports as RP
 from pulso.operators.catalog import REPORT_KINDS, bind_measures
-from pulso.operators.points import clean_points
+from pulso.operators.points import points_of_series
 from pulso.sources.payloads import extract_gap_pages
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def due_points(observations: DataFrame, catalog: DataFrame, due: DataFrame, as_o
     cat = catalog.join(due.select("indicator_id").distinct(), "indicator_id", "left_semi")
     measures = bind_measures(cat, extra=DISPLAY)
     series = measures.select("series_id").distinct()
-    pts = clean_points(observations.join(series, "series_id", "left_semi"), as_of=as_of)
+    pts = points_of_series(observations, series, as_of)
     return measures.join(pts, "series_id").withColumn("value", F.col("value") * F.col("multiplier"))
 
 

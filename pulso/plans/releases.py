@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulso.operators import releases as R
 from pulso.operators.catalog import bind_measures
-from pulso.operators.points import clean_points
+from pulso.operators.points import clean_points, points_of_series
 from pulso.plans.common import DEFAULT_AS_OF, table
 from pulso.sources.tables import nan_to_null
 
@@ -50,8 +50,7 @@ def due_measure_points(spark: SparkSession, base_dir: str, due_df: DataFrame, as
     reduction, so the heavy aggregate only sees the series a run needs.
     """
     cat = table(spark, base_dir, "catalog")
-    obs = table(spark, base_dir, "observations").join(R.due_series(due_df, cat), "series_id", "left_semi")
-    pts = clean_points(obs, as_of=as_of)
+    pts = points_of_series(table(spark, base_dir, "observations"), R.due_series(due_df, cat), as_of)
     m = bind_measures(cat.join(due_df.select("indicator_id").distinct(), "indicator_id", "left_semi"),
                       extra=("multiplier",))
     return m.join(pts, "series_id").withColumn("value", F.col("value") * F.col("multiplier"))

@@ -45,3 +45,13 @@ def test_no_python_and_partitioned_windows(spark, job):
     for line in p.splitlines():
         if re.search(r"\bWindow \[", line):
             assert "], [], [" not in line and not line.rstrip().endswith("], []"), line
+
+
+def test_a_frequent_series_is_split_by_period_before_it_is_reduced(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(releases.has_data(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"Exchange hashpartitioning\(series_id#\d+, period#\d+", p)
