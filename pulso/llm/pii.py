@@ -5,7 +5,7 @@ numbers, ranges and digit counts for addresses and phones), and words shortly be
 score. All positions are code points with an exclusive end.
 
 Defined results: NULL text counts as empty and gives no spans; equal texts give equal spans; overlapping
-spans of different kinds all stay; an empty table gives no rows; other columns of the input are ignored.
+spans all stay; an empty table gives no rows; other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -51,6 +51,8 @@ class Kind:
     """One kind of personal data: what proposes a span, what confirms it, what precedes it in prose.
 
     ``hint`` is a plain string that every match contains; texts without it are not searched.
+    With ``head``, a match takes only that many characters and its group 1 looks ahead for the whole
+    value, so that a value that begins within an unconfirmed one is found as well.
     """
 
     name: str
@@ -58,10 +60,33 @@ class Kind:
     confirm: object
     context: str
     hint: str = ""
+    head: int = 0
 
 
 OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
+#: Countries by the length of their account numbers, spaces not counted.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """An account number in groups of four, as long as its country has them; other country codes may have any length."""
+    def shape(codes: str, groups: str, rest: str) -> str:
+        return rf"{codes}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{rest}\b"
+
+    known = {length: codes.replace(" ", "|") for length, codes in ACCOUNT_LENGTHS.items()}
+    shapes = [shape(f"(?:{codes})", str(length // 4 - 1), rf"\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+              for length, codes in known.items()]
+    other = shape(f"(?!{'|'.join(known.values())})[A-Z]{{2}}", "2,7", r"(?:\x20?[A-Z0-9]{1,3})?")
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=({'|'.join([*shapes, other])}))[A-Z0-9]{{4}}"
+
+
 #: In the order in which spans that start together are listed. Possessive quantifiers and look-behinds
 #: change no match; they keep the search linear on very long runs.
 KINDS = [
@@ -73,8 +98,8 @@ KINDS = [
          lambda v: F.length(digits(v)).between(12, 19) & luhn(digits(v)), "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda v: F.length(digits(v)).between(9, 15), "phone|call|tel|mobile", "+"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
-         lambda v: F.length(F.regexp_replace(v, " ", "")).between(15, 34) & mod97(v), "iban|account|bank"),
+    Kind("iban", account_pattern(),
+         lambda v: F.length(F.regexp_replace(v, " ", "")).between(15, 34) & mod97(v), "iban|account|bank", head=4),
 ]
 
 
@@ -84,7 +109,7 @@ def kind_spans(text: Column, kind: Kind, rank: int) -> Column:
     The text cut at the matches gives the gaps between them; running sums over gap and match lengths
     give the positions.
     """
-    values = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    values = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
     pieces = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), values.alias("value"))
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string,score:double>>")
 
@@ -95,7 +120,7 @@ def kind_spans(text: Column, kind: Kind, rank: int) -> Column:
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
                         piece["value"].alias("value"), F.when(near, 0.95).otherwise(0.7).alias("score"))
         good = piece["value"].isNotNull() & F.coalesce(kind.confirm(piece["value"]), F.lit(False))
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+        return F.struct((start + kind.head if kind.head else end).alias("at"), F.when(good, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
     found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("found")), take, lambda state: state["found"])
     return F.when(F.contains(text, F.lit(kind.hint)), found).otherwise(empty) if kind.hint else found

@@ -1,6 +1,6 @@
 """Corpus operators on small tables built here, compared with plain Python or an exact round trip.
 
-Texts, addresses, card numbers and chat turns are made up for these tests.
+Texts, addresses, card and account numbers and chat turns are made up for these tests.
 """
 
 from __future__ import annotations
@@ -70,6 +70,14 @@ def test_personal_data(spark):
     assert pii.personal_data(docs(spark, ["7" * 200000 + "@" * 9])).select(F.size("spans")).first()[0] == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    numbers = ["BE68539007547034", "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
+    texts = [f"IBAN {n} BIC GKCCBEBB" for n in numbers] + [" ".join(numbers), f"REF 12 AB12 CDEF 3456 {numbers[0]}", "BE68539007547035 BIC", "BE685390075470341"]
+    rows = pii.personal_data(docs(spark, texts)).orderBy("doc_id").collect()
+    found = [[r["text"][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == "iban"] for r in rows]
+    assert found == [[n] for n in numbers] + [numbers, [numbers[0]], [], []]
+
+
 def test_bpe_equals_the_tokenizer(spark, odd, none):
     known = bpe.tokenizer(None)
     texts = dict(enumerate(ODD))
