@@ -173,6 +173,31 @@ def test_licence_families(spark):
     assert found == {30: (0, "mit"), 31: (0, "unknown")}
 
 
+GPL = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the
+Free Software Foundation; either version 2 of the License, or (at your option) any later version."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"),
+to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or
+sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in
+binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+provided with the distribution. 3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived
+from this software without specific prior written permission."""
+
+
+def families(spark, texts):
+    """The licence named for each one-line text, among ordinary documents."""
+    rows = docs(spark, [t.replace("\n", " ") for t in texts] + [words(i, 50) for i in range(30)])
+    found = {r["doc_id"]: r["licence"] for r in licences.licence_notices(spark, rows).collect()}
+    return [found.get(i) for i in range(len(texts))]
+
+
+def test_long_notices_and_notices_within_other_text_are_named(spark):
+    around = "The committee met on Monday and talked about the harvest and the price of bread in the northern towns. " * 3
+    texts = [GPL, MIT, BSD, f"{around}Available under the MIT License. {around}", f"{around}All rights reserved.", "Critics say that the MIT License is too short for them."]
+    assert families(spark, texts) == ["gpl", "mit", "bsd", "mit", "reserved", "unknown"]
+
+
 def test_conversations_read_back(spark):
     odd_texts = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "<|", "", None, "a\n<|im_end|>\n", "\\<|x"]
     made = [(1, i, role, t) for i, t in enumerate(odd_texts) for role in ("assistant",)] + [(2, 0, "us\ner%0A", "hi"), (2, None, None, None), (3, 1, "user", "x")]
