@@ -198,6 +198,11 @@ def test_long_notices_and_notices_within_other_text_are_named(spark):
     assert families(spark, texts) == ["gpl", "mit", "bsd", "mit", "reserved", "unknown"]
 
 
+def test_notices_without_the_usual_words_are_found(spark):
+    texts = ["Available under CC BY-SA 4.0.", "Distributed under GPLv3", "Alle Rechte vorbehalten", "Todos los derechos reservados", "The bread is under the table."]
+    assert families(spark, texts) == ["cc-by-sa", "gpl", "reserved", "reserved", None]
+
+
 def test_conversations_read_back(spark):
     odd_texts = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "<|", "", None, "a\n<|im_end|>\n", "\\<|x"]
     made = [(1, i, role, t) for i, t in enumerate(odd_texts) for role in ("assistant",)] + [(2, 0, "us\ner%0A", "hi"), (2, None, None, None), (3, 1, "user", "x")]
