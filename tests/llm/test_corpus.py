@@ -203,6 +203,15 @@ def test_notices_without_the_usual_words_are_found(spark):
     assert families(spark, texts) == ["cc-by-sa", "gpl", "reserved", "reserved", None]
 
 
+def test_ordinary_text_that_names_licences_is_learned_as_ordinary(spark):
+    rows = docs(spark, [f"{words(i, 3)} says that the MIT License {words(i + 99, 3)}" for i in range(80)] + [words(i, 50) for i in range(400)])
+    spoken = licences.compared(licences.paragraphs(rows.filter("doc_id < 80")))
+    model = licences.LicenceModel(spark, rows.filter("doc_id >= 80"), spoken)
+    new = licences.compared(spark.createDataFrame([("Nobody knows what the MIT License means to them",), ("Released under the MIT License.",)], "text string"))
+    sure = {r["text"][:6]: r["family"] != licences.UNKNOWN and r["probability"] > model.threshold for r in model.predict(new).collect()}
+    assert sure == {"Nobody": False, "Releas": True}
+
+
 def test_conversations_read_back(spark):
     odd_texts = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "<|", "", None, "a\n<|im_end|>\n", "\\<|x"]
     made = [(1, i, role, t) for i, t in enumerate(odd_texts) for role in ("assistant",)] + [(2, 0, "us\ner%0A", "hi"), (2, None, None, None), (3, 1, "user", "x")]
