@@ -34,20 +34,29 @@ def repeated_words(words: Column) -> Column:
 
     Each window becomes one number: its hash with the low bits replaced by its position. After
     sorting, equal windows stand side by side. ``room`` is the power of two that positions fit in.
+    Where hashes agree, the words decide; if neighbours differ in them, all windows of that hash are compared.
     """
-    def covered(keys: Column, room: Column) -> Column:
+    def covered(words: Column, keys: Column, room: Column) -> Column:
         def alike(a: Column, b: Column) -> Column:
             return F.coalesce(a.bitwiseXOR(b).between(0, room - 1), F.lit(False))
 
-        marked = F.transform(keys, lambda k, i: F.when(
-            alike(k, F.get(keys, i - 1)) | alike(k, F.get(keys, i + 1)), k.bitwiseAND(room - 1)))
+        def same(a: Column, b: Column) -> Column:
+            i, j = (key.bitwiseAND(room - 1).cast("int") for key in (a, b))
+            return alike(a, b) & (F.get(words, i) == F.get(words, j)) & (F.get(words, i + 1) == F.get(words, j + 1)) & (
+                F.get(words, i + 2) == F.get(words, j + 2))
+
+        def repeated(key: Column, before: Column, after: Column) -> Column:
+            return (alike(key, before) | alike(key, after)) & (
+                same(key, before) | same(key, after) | F.exists(keys, lambda other: (other != key) & same(key, other)))
+
+        marked = F.transform(keys, lambda k, i: F.when(repeated(k, F.get(keys, i - 1), F.get(keys, i + 1)), k.bitwiseAND(room - 1)))
         return let(F.filter(marked, lambda at: at.isNotNull()), lambda starts: F.size(F.array_distinct(F.concat(
             starts, F.transform(starts, lambda at: at + 1), F.transform(starts, lambda at: at + 2)))))
 
     def count(words: Column, room: Column) -> Column:
         windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(
             F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(-room).bitwiseOR(i.cast("long")))
-        return let(F.sort_array(windows), lambda keys: covered(keys, room))
+        return let(F.sort_array(windows), lambda keys: covered(words, keys, room))
 
     def measured(words: Column) -> Column:
         room = F.pow(F.lit(2), F.length(F.bin(F.size(words)))).cast("long")

@@ -104,6 +104,13 @@ def test_quality_statistics(spark):
     assert [r["kept"] for r in rows] == [False, False, False, False, True]
 
 
+def test_windows_of_equal_hash_count_as_repeated_only_with_equal_words(spark, monkeypatch):
+    texts = ["a b c d e f g", "a b c x a b c", "p q r s p q r t u v p q r", words(5, 40)]
+    monkeypatch.setattr(quality.F, "xxhash64", lambda *window: F.length(window[0]).cast("long") * (1 << 40))
+    rows = docs(spark, texts).orderBy("doc_id").select(quality.text_statistics("text")["n_repeat_words"].alias("n")).collect()
+    assert [r["n"] for r in rows] == [repeated(t) for t in texts]
+
+
 def test_rules_learned_on_half_hold_on_the_other():
     rng = np.random.default_rng(3)
     table = {"a": rng.random(2000), "b": rng.random(2000), "c": rng.random(2000)}
