@@ -120,9 +120,12 @@ def takes_turn(name: str, turn: int) -> Column:
 def joined_ids(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Sorted rows (opening, conv_id) as comma-joined runs of the ids of one opening."""
     for frame in frames:
-        for opening, ids in frame.groupby("opening", sort=False)["conv_id"]:
-            parts = [ids.iloc[first:first + IDS_JOINED] for first in range(0, len(ids), IDS_JOINED)]
-            yield pd.DataFrame({"opening": opening, "first": [part.iloc[0] for part in parts], "ids": [",".join(map(str, part)) for part in parts]})
+        runs: list[tuple] = []
+        for opening, conv_id in zip(frame["opening"], frame["conv_id"]):
+            if not runs or runs[-1][0] != opening or len(runs[-1][2]) == IDS_JOINED:
+                runs.append((opening, conv_id, []))
+            runs[-1][2].append(str(conv_id))
+        yield pd.DataFrame([(opening, first, ",".join(ids)) for opening, first, ids in runs], columns=["opening", "first", "ids"])
 
 
 def hashed_lists(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
