@@ -13,6 +13,7 @@ that repeat both id and text share one label; an empty batch gives no rows.
 
 from __future__ import annotations
 
+import hashlib
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pulso.llm.common import land, whole_text
 from pulso.session import new_store_dir
+from pulso.sources.store import path_exists
 
 DIGEST = "text_sha256"
 
@@ -34,16 +36,19 @@ class DigestIndex:
     """A stored set of text digests, each with the id of the row that stays.
 
     ``path`` is a folder on the shared file system; opening an existing one continues it. ``buckets``
-    is fixed when the folder is first filled and defaults to the session's shuffle partitions, so that
-    a batch grouped by digest meets the index without another shuffle. One batch writes at a time.
+    is fixed and noted in the folder when that is new. It defaults to the session's shuffle partitions, so
+    that a batch grouped by digest meets the index without another shuffle. One batch writes at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int | None = None):
         self.spark, self.path = spark, path
-        self.table = "digest_index_" + path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.table = "digest_index_" + hashlib.md5(path.rstrip("/").encode()).hexdigest()
+        noted = f"{path}/_buckets"
+        if not path_exists(spark, noted):
+            spark.range(buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))).agg(F.count("*").alias("buckets")).write.parquet(noted)
+        self.buckets = spark.read.schema("buckets long").parquet(noted).first()["buckets"]
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{self.table}` ({DIGEST} STRING, keep_id {id_type}) USING parquet "
-                  f"CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {self.buckets} BUCKETS LOCATION '{path}'")
+                  f"CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {self.buckets} BUCKETS LOCATION '{path}/digests'")
 
     def append_new(self, groups: DataFrame) -> None:
         """Append the digests of ``groups`` (one row per digest) that the index lacks."""

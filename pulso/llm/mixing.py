@@ -2,9 +2,9 @@
 
 Targets: sources share a budget of words by weight; no target exceeds a fixed multiple of its source's
 size, and what that cuts off is shared among the others by weight. Each source is then fitted to its
-target: whole passes first; for the rest, documents are counted by exact length, a proportional part
-of every length is taken, and a bounded-knapsack program over the remaining counts fills the remaining
-budget to the word where lengths allow. Which documents of a length are taken follows from seeded
+target: whole passes first; for the rest, documents are counted by exact length and the same share of every
+length is taken, with what rounding leaves carried on to the next length. A small part of the budget is held back
+for a bounded-knapsack program over the remaining counts, which fills it to the word where lengths allow. Which documents of a length are taken follows from seeded
 hashes, so reruns agree.
 
 Defined results: a NULL text has size 0; documents of size 0 are never taken; NULL is a source of its
@@ -24,8 +24,8 @@ from pulso.llm.common import SPACES, land, whole_text
 
 WEIGHTS, BUDGET_SHARE, MOST_PASSES, SEED = (3.0, 1.0, 2.0), 1.5, 2.0, 17
 
-#: The knapsack program fills at most about this many words; longer rests are first cut by taking documents, longest first.
-KNAPSACK_WORDS = 1 << 16
+#: The knapsack program fills a sixteenth of what is left after whole passes, but no more than about this many words.
+KNAPSACK_WORDS = 1 << 12
 
 #: A length's documents are ranked within this many slices of their hash range, so that no length lands in one task.
 SLICES = 1024
@@ -47,8 +47,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, budge
     spent = F.coalesce(F.sum("limit").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     level = (budget_share * F.sum("source_size").over(everything) - spent) / F.sum("weight").over(
         filling.rowsBetween(0, Window.unboundedFollowing))
-    levels = limited.withColumn("level", level)
-    final = F.min(F.when(F.col("limit") > F.col("level") * F.col("weight"), F.struct(F.col("limit") / F.col("weight"), "level"))).over(everything)
+    levels = limited.withColumns({"level": level, "turn": F.row_number().over(filling)})
+    final = F.min(F.when(F.col("limit") > F.col("level") * F.col("weight"), F.struct("turn", "level"))).over(everything)
     return levels.select("source", "source_size", F.coalesce(F.least("limit", final["level"] * F.col("weight")), "limit").alias("target"))
 
 
@@ -84,15 +84,15 @@ def fit_lengths(counts: pd.DataFrame) -> pd.DataFrame:
     size, target = int(counts["source_size"][0]), float(counts["target"][0])
     passes = int(target // size) if size else 0
     rest = round(target - passes * size)
-    more = [int(n * rest // size) if size else 0 for n in counts["n"]]
-    rest -= sum(length * m for length, m in zip(counts["size"], more))
-    for i, (length, n) in enumerate(zip(counts["size"], counts["n"])):
-        if length and rest > KNAPSACK_WORDS:
-            extra = min(n - more[i], (rest - KNAPSACK_WORDS // 2) // length)
-            more[i] += int(extra)
-            rest -= int(length * extra)
+    spread, carried, more = rest - min(rest // 16, KNAPSACK_WORDS), 0, []
+    for length, n in zip(counts["size"].tolist(), counts["n"].tolist()):
+        carried += length * n * spread  # in parts of a word: 1 / size
+        more.append(min(n, carried // (length * size)) if length else 0)
+        carried -= length * size * more[-1]
+        rest -= length * more[-1]
     free = [(int(length), int(n - m)) for length, n, m in zip(counts["size"], counts["n"], more) if length and n > m]
-    last = knapsack(free[::-1], int(rest)) if rest > 0 else {}
+    free.sort(key=lambda kind: kind[0] * 2654435761 % 2**32)  # short and long documents in turn, so that neither are favoured
+    last = knapsack(free, int(rest)) if rest > 0 else {}
     return counts.assign(passes=passes, more=[m + last.get(int(length), 0) for length, m in zip(counts["size"], more)])[
         ["source", "size", "source_size", "target", "passes", "more"]]
 
