@@ -227,7 +227,12 @@ def recent_gap_rows(payloads: DataFrame, as_of, lookback_days: int = LOOKBACK_DA
                             & (F.col("fetched_at") >= F.date_sub(d, lookback_days).cast("timestamp_ntz"))
                             & (F.col("fetched_at") < F.date_add(d, 1).cast("timestamp_ntz"))
                             & (F.weekday("fetched_at") < 5))
-    rows = extract_gap_pages(recent).join(recent.select("payload_id", "fetched_at"), "payload_id")
+    return gap_rows(recent)
+
+
+def gap_rows(pages: DataFrame) -> DataFrame:
+    """One row of gap values per fetch day of ``pages``; of several pages on a day the latest fetched one counts."""
+    rows = extract_gap_pages(pages).join(pages.select("payload_id", "fetched_at"), "payload_id")
     latest = F.max(F.struct("fetched_at", "payload_id", *G.GAP_COLUMNS[1:])).alias("l")
     return rows.groupBy("date").agg(latest).select("date", *[F.col(f"l.{c}").alias(c) for c in G.GAP_COLUMNS[1:]])
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulso.functions.dates import month_before, stripped
 from pulso.operators.catalog import bind_measures
-from pulso.operators.points import latest_fetch
+from pulso.operators.points import end_of_day, latest_fetch
 from pulso.plans.common import table
 from pulso.plans.history import land_observations
 from pulso.session import new_store_dir
@@ -28,12 +28,17 @@ RELEASE = ["source", "event", "release_date", "reference_period"]
 PERIOD_NOTE = "(?s)Período de referência.*"
 
 
-def fetched_calendar_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All fetches of calendar pages, from both tables that hold them."""
+def fetched_by(rows: DataFrame, as_of) -> DataFrame:
+    """The fetches made by the end of ``as_of``; all of them if it is None."""
+    return rows if as_of is None else rows.where(F.col("fetched_at") < end_of_day(as_of))
+
+
+def fetched_calendar_pages(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """All fetches of calendar pages by the end of ``as_of``, from both tables that hold them."""
     columns = ["payload_id", "source", "kind", "url", "fetched_at", "status", "body"]
     pages = spark.read.schema(SCHEMAS["payloads"]).parquet(table_path(base_dir, "calendar_pages"))
     both = table(spark, base_dir, "payloads").select(columns).unionByName(pages.select(columns))
-    return both.where(F.col("kind").isin(CALENDAR_KINDS))
+    return fetched_by(both.where(F.col("kind").isin(CALENDAR_KINDS)), as_of)
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -53,9 +58,9 @@ def decoded_releases(pages: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [d.select("payload_id", *RELEASE[1:]) for d in found])
 
 
-def announced(spark: SparkSession, base_dir: str) -> DataFrame:
+def announced(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Dated releases of the latest pages with their publisher and fetch time; headings name no event."""
-    pages = latest_pages(fetched_calendar_pages(spark, base_dir))
+    pages = latest_pages(fetched_calendar_pages(spark, base_dir, as_of))
     rows = decoded_releases(pages).join(pages.select("payload_id", "source", "kind", "fetched_at"), "payload_id")
     return rows.where(F.col("release_date").isNotNull() & (F.col("event").isNotNull() | (F.col("kind") == "headings_html")))
 
@@ -64,17 +69,25 @@ def catalog_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "catalog").select("source", "event").distinct()
 
 
+def page_releases(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The releases that pages fetched by the end of ``as_of`` announce, with the time of the latest page.
+
+    An event counts if the catalog names it for that publisher. Pages that only give dates name no event.
+    """
+    rows = announced(spark, base_dir, as_of)
+    named = rows.join(catalog_events(spark, base_dir), ["source", "event"], "left_semi")
+    dated = rows.where(F.col("event").isNull())
+    found = named.select(*RELEASE, "fetched_at").union(dated.select(*RELEASE, "fetched_at"))
+    return found.groupBy(*RELEASE).agg(F.max("fetched_at").alias("fetched_at"))
+
+
 def calendar_from_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """The release calendar as fetched pages announce it, and whether the landed calendar has each release.
 
     An event counts if the catalog names it for that publisher. Pages that only give dates stand for the
     month before, without an event. The columns of the landed calendar come first, so publishing jobs can read it.
     """
-    rows = announced(spark, base_dir)
-    named = rows.join(catalog_events(spark, base_dir), ["source", "event"], "left_semi")
-    dated = rows.where(F.col("event").isNull())
-    found = named.select(*RELEASE, "fetched_at").union(dated.select(*RELEASE, "fetched_at"))
-    found = found.groupBy(*RELEASE).agg(F.max("fetched_at").alias("fetched_at"))
+    found = page_releases(spark, base_dir)
     calendar = table(spark, base_dir, "calendar").select(RELEASE)
     days = calendar.select("source", F.lit(None).cast("string").alias("event"), "release_date", F.lit(None).cast("date").alias("reference_period"))
     known = calendar.where(F.col("event").isNotNull()).union(days).distinct().withColumn("landed", F.lit(True)).alias("k")
@@ -112,19 +125,26 @@ def decoded_values(payloads: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [d.select("payload_id", "label", "period", nan_to_null("value").alias("value")) for d in found])
 
 
-def labelled_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decoded values with their payload's source, url and fetch time, and the series of each measure they belong to."""
-    payloads = table(spark, base_dir, "payloads").where(F.col("kind").isin(VALUE_KINDS))
+def labelled_values(spark: SparkSession, base_dir: str, as_of=None, due: DataFrame | None = None) -> DataFrame:
+    """Decoded values with their payload's source, url and fetch time, and the series of each measure they belong to.
+
+    ``as_of`` leaves out later fetches; ``due`` (indicator_id) keeps only payloads of these indicators.
+    """
+    payloads = fetched_by(table(spark, base_dir, "payloads").where(F.col("kind").isin(VALUE_KINDS)), as_of)
     indicators = spark.read.schema("url string, indicator_id string").parquet(table_path(base_dir, "payload_indicators"))
     measures = bind_measures(table(spark, base_dir, "catalog"), extra=()).select("indicator_id", "label", "series_id")
+    if due is not None:
+        siblings = measures.join(due.select("indicator_id").distinct(), "indicator_id", "left_semi").select("series_id").distinct()
+        indicators = indicators.join(measures.join(siblings, "series_id", "left_semi").select("indicator_id").distinct(), "indicator_id", "left_semi")
+        payloads = payloads.join(indicators.select("url").distinct(), "url", "left_semi")
     series = indicators.join(measures, "indicator_id").select("url", "label", "series_id").distinct()
     values = decoded_values(payloads).where(F.col("period").isNotNull())
     return values.join(payloads.select("payload_id", "source", "url", "fetched_at"), "payload_id").join(series, ["url", "label"], "left")
 
 
-def payload_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+def payload_observations(spark: SparkSession, base_dir: str, as_of=None, due: DataFrame | None = None) -> DataFrame:
     """One observation per series and period from fetched payloads: the latest fetch wins, even without a value."""
-    values = labelled_values(spark, base_dir).where(F.col("series_id").isNotNull())
+    values = labelled_values(spark, base_dir, as_of, due).where(F.col("series_id").isNotNull())
     return latest_fetch(values, ["series_id", "period"], ["source"]).select("series_id", "period", "value", "fetched_at", "source")
 
 

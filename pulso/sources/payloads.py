@@ -286,6 +286,9 @@ def extract_gap_pages(payloads: DataFrame) -> DataFrame:
 
 SERIAL_EPOCH = "1899-12-30"
 
+#: Serial days from year 1 to year 9999; a number beyond them in the date column is no date.
+SERIAL_DAYS = (-693593, 2958465)
+
 
 def decode_workbook(payloads: DataFrame) -> DataFrame:
     """Workbooks → ``payload_id, period, label, value``; an unreadable file gives one row of NULLs."""
@@ -295,7 +298,8 @@ def decode_workbook(payloads: DataFrame) -> DataFrame:
         F.array(F.struct(F.lit(None).cast("double").alias("serial"), F.lit(None).cast("string").alias("label"),
                          F.lit(None).cast("double").alias("value"))))
     e = d.select("payload_id", F.explode(rows).alias("r"))
-    period = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor("r.serial").cast("int"))
+    serial = F.when(F.floor("r.serial").between(*SERIAL_DAYS), F.floor("r.serial"))
+    period = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial.cast("int"))
     return e.select("payload_id", period.alias("period"), F.col("r.label").alias("label"),
                     F.col("r.value").alias("value"))
 

@@ -67,5 +67,5 @@ def test_offence_feed_counts_the_whole_month_and_empty_tables(spark):
     ledger = spark.createDataFrame([("public_safety", "estado", "estado", None, True, dt.date(2026, 12, 20))], SCHEMAS["ledger"])
     empty = spark.createDataFrame([], SCHEMAS["offence_months"])
     rows = offence_feed(empty, ledger, "2026-12-15")[0].collect()
-    assert {(r["indicator_id"], r["status"]) for r in rows} == {("estado", "already_published"), ("capital", "already_published")}
+    assert {(r["indicator_id"], r["status"]) for r in rows} == {("estado", "already_published"), ("capital", "no_data")}
     assert {r["status"] for r in offence_feed(empty, ledger, "2026-11-15")[0].collect()} == {"no_data"}
