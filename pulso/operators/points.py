@@ -70,11 +70,18 @@ def clean_points(observations: DataFrame, as_of=None, with_source: bool = False)
     return latest_fetch(obs, ["series_id", "period"], ["source"] if with_source else None)
 
 
+#: Up to so many series ids (about 30 MB) are sent to every task.
+FEW_SERIES = 500_000
+
+
 def points_of_series(observations: DataFrame, series: DataFrame, as_of=None) -> DataFrame:
     """Points of the series in ``series`` (column ``series_id``) only.
 
-    The kept fetches are dealt by series and period before they are reduced. Without that, a join too big to
-    broadcast would leave all fetches of one series to one task, and Spark could not split it.
+    A day's due series are few: they are counted, then sent to every task, so that fetches are reduced where they
+    are read and only points are shuffled. Beyond ``FEW_SERIES`` the kept fetches are dealt by series and period
+    first; otherwise the join would leave all fetches of one series to one task.
     """
+    if series.limit(FEW_SERIES + 1).count() <= FEW_SERIES:
+        return clean_points(observations.join(F.broadcast(series), "series_id", "left_semi"), as_of=as_of)
     kept = observations.join(series, "series_id", "left_semi").repartition("series_id", "period")
     return clean_points(kept, as_of=as_of)

@@ -74,26 +74,43 @@ def due_points(observations: DataFrame, catalog: DataFrame, due: DataFrame, as_o
     return measures.join(pts, "series_id").withColumn("value", F.col("value") * F.col("multiplier"))
 
 
-def built_by_kind(builders: dict[str, Callable[[], DataFrame]], empty: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The rows of all ``builders``, and the kinds whose builder failed.
+#: What builds the texts or charts of one kind: the rows of its indicators, and the function from rows to results.
+Builder = tuple[DataFrame, Callable[[DataFrame], DataFrame]]
+
+#: Indicators are told apart by hashes of their ids below this number, which halves down to a single one.
+ID_HASHES = 1 << 30
+
+#: After so many single failures the indicators of a failing part are given up together.
+MOST_SEARCHED = 20
 
-    All kinds are built in one job. Only if that fails is each kind built by itself, so that one
-    builder's failure costs no other kind its rows.
-    """
-    def build(kinds) -> DataFrame:
-        return reduce(DataFrame.unionByName, [builders[kind]() for kind in kinds], empty).checkpoint(eager=True)
 
+def built_by_kind(builders: dict[str, Builder], empty: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The results of all ``builders``, and the ids of the indicators whose build failed.
+
+    All kinds are built in one job. Only if that fails is each kind built by itself, and a kind that fails is
+    halved until the failing indicators stand alone, so that no other indicator loses its result.
+    """
     try:
-        return build(builders), []
+        return reduce(DataFrame.unionByName, [build(rows) for rows, build in builders.values()], empty).checkpoint(eager=True), []
     except Exception as error:
         log.warning("building kind by kind after a failure: %s", error)
     built, failed = empty, []
-    for kind in builders:
-        try:
-            built = built.unionByName(build([kind]))
-        except Exception as error:
-            log.warning("kind %s failed: %s", kind, error)
-            failed.append(kind)
+    for kind, (rows, build) in builders.items():
+        parts, lost = [(0, ID_HASHES)], []
+        while parts:
+            low, high = parts.pop()
+            part = rows.where(F.pmod(F.xxhash64("indicator_id"), F.lit(ID_HASHES)).between(low, high - 1))
+            try:
+                built = built.unionByName(build(part).checkpoint(eager=True))
+                continue
+            except Exception as error:
+                log.warning("part of kind %s failed: %s", kind, error)
+            ids = part.select("indicator_id").distinct()
+            if len(lost) >= MOST_SEARCHED or high - low == 1 or ids.limit(2).count() < 2:
+                lost += [row["indicator_id"] for row in ids.collect()]
+            else:
+                parts += [(low, (low + high) // 2), ((low + high) // 2, high)]
+        failed += lost
     return built, failed
 
 
@@ -106,17 +123,17 @@ def no_charts(spark: SparkSession) -> DataFrame:
                                                    T.StructField("chart", T.ArrayType(CHART_ROW))]))
 
 
-def chart_builders(scaled: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Per chart kind, a function that gives ``indicator_id, chart`` with every chart row of its indicators."""
-    def builder(kind: str, period: str | Column = "period", **columns) -> Callable[[], DataFrame]:
-        def build() -> DataFrame:
-            rows = getattr(CH, f"chart_{kind}")(scaled.where(F.col("chart_kind") == kind))
+def chart_builders(scaled: DataFrame) -> dict[str, Builder]:
+    """Per chart kind, the builder of ``indicator_id, chart`` with every chart row of its indicators."""
+    def builder(kind: str, period: str | Column = "period", **columns) -> Builder:
+        def build(points: DataFrame) -> DataFrame:
+            rows = getattr(CH, f"chart_{kind}")(points)
             rows = rows.withColumn("period", F.col(period) if isinstance(period, str) else period).withColumns(columns)
             row = F.struct(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                              for f in CHART_ROW.fields])
             return (rows.groupBy("indicator_id").agg(F.array_sort(F.collect_list(F.struct("period", row.alias("row")))).alias("_rows"))
                     .select("indicator_id", F.transform("_rows", lambda s: s["row"]).alias("chart")))
-        return build
+        return scaled.where(F.col("chart_kind") == kind), build
 
     return {
         "lines": builder("lines", panel=F.lit("lines")),
@@ -135,7 +152,7 @@ def with_charts(statuses: DataFrame, scaled: DataFrame) -> tuple[DataFrame, Data
     published = statuses.where(F.col("status") == "published").select("indicator_id")
     charts, failed = built_by_kind(chart_builders(scaled.join(published, "indicator_id", "left_semi")), no_charts(scaled.sparkSession))
     if failed:
-        lost = (F.col("status") == "published") & F.col("chart_kind").isin(failed)
+        lost = (F.col("status") == "published") & F.col("indicator_id").isin(failed)
         statuses = statuses.withColumns({"status": F.when(lost, "error").otherwise(F.col("status")),
                                          "text": F.when(~F.coalesce(lost, F.lit(False)), F.col("text"))})
     return statuses, charts

@@ -271,15 +271,15 @@ FROM_LATEST = {
 }
 
 
-def text_builders(scaled: DataFrame, latest: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Per report kind, a function that gives ``(indicator_id, text)`` for its indicators.
+def text_builders(scaled: DataFrame, latest: DataFrame) -> dict[str, tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
+    """Per report kind, its indicators' rows and the function from them to ``(indicator_id, text)``.
 
     The per-measure kinds read ``latest``, one shared :func:`measure_metrics` pass; fiscal, balance, flow
     and stock reports read the scaled points. An indicator whose kind has no builder gets no text (its
     status is ``error`` upstream).
     """
-    def builder(kind: str) -> Callable[[], DataFrame]:
+    def builder(kind: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
         build, rows = (FROM_LATEST[kind], latest) if kind in FROM_LATEST else (BUILDERS[kind], scaled)
-        return lambda: build(rows.where(F.col("report_kind") == kind)).select("indicator_id", "text").distinct()
+        return rows.where(F.col("report_kind") == kind), lambda own: build(own).select("indicator_id", "text").distinct()
 
     return {kind: builder(kind) for kind in BUILDERS}

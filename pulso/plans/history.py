@@ -58,7 +58,7 @@ def land_observations(spark: SparkSession, raw: DataFrame, history_path: str, qu
         both = stored.join(touched, HISTORY_PARTITIONS, "left_semi").unionByName(batch)
         batch = with_year(latest_fetch(both, ["series_id", "period"], ["source"]).select(*HISTORY_COLUMNS))
     ST.upsert_by_key(spark, history_path, batch, ["series_id", "period"], HISTORY_PARTITIONS)
-    return spark.read.schema(schema).parquet(history_path).select(*HISTORY_COLUMNS)
+    return ST.read_or_empty(spark, history_path, schema).select(*HISTORY_COLUMNS)
 
 
 def ingest_observations(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def upsert_history(spark: SparkSession, base_dir: str, cut=DEFAULT_CUT, store: s
     path = f"{store}/observations"
     ST.upsert_by_key(spark, path, stored, ["series_id", "period"], HISTORY_PARTITIONS)
     ST.upsert_by_key(spark, path, batch, ["series_id", "period"], HISTORY_PARTITIONS)
-    return spark.read.schema(stored.schema).parquet(path).select("series_id", "period", "value", "fetched_at")
+    return ST.read_or_empty(spark, path, stored.schema).select("series_id", "period", "value", "fetched_at")
 
 
 def overlay_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

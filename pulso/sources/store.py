@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulso.session import checkpoint_root
@@ -53,34 +53,36 @@ def balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
-                  partition_by: list[str]) -> int:
+def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], partition_by: list[str]) -> None:
     """Merge ``batch`` into the table at ``path``: a matched key takes the batch row, even with NULLs.
 
-    ``batch`` must already hold one row per key. Only partitions with a batch
-    row are rewritten. Returns the number of batch rows.
+    ``batch`` must already hold one row per key. It is written once to a staging folder and read from there. Only
+    partitions in which a row really changes are rewritten, so a repeated batch rewrites nothing.
     """
-    batch = batch.persist()
-    n = batch.count()
-    if n == 0:
-        batch.unpersist()
-        return 0
     if not path_exists(spark, path):
         balanced(batch, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        batch.unpersist()
-        return n
-    target = spark.read.schema(batch.schema).parquet(path)
-    touched = batch.select(*partition_by).distinct()
-    kept = (target.join(touched, partition_by, "left_semi")
-            .join(batch.select(*keys), keys, "left_anti"))
-    merged = kept.unionByName(batch)
-    stage = staging_path(spark, "upsert")
-    balanced(merged, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
-    (spark.read.schema(batch.schema).parquet(stage).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-    remove_own_folder(spark, stage)
-    batch.unpersist()
-    return n
+        return
+    arrived, stage = staging_path(spark, "batch"), staging_path(spark, "upsert")
+    balanced(batch, partition_by).write.partitionBy(*partition_by).parquet(arrived)
+    staged, target = (spark.read.schema(batch.schema).parquet(folder) for folder in (arrived, path))
+    every = [*partition_by, *[key for key in keys if key not in partition_by]]
+    values = F.struct(*[c for c in batch.columns if c not in every] or [F.lit(True)])
+    stored = target.join(staged.select(*partition_by).distinct(), partition_by, "left_semi").select(*every, values.alias("_stored"))
+    changed = staged.select(*every, values.alias("_new")).join(stored, every, "left").where(~F.col("_new").eqNullSafe(F.col("_stored")))
+    touched = changed.select(*partition_by).distinct().checkpoint(eager=True)
+    if not touched.isEmpty():
+        kept = target.join(touched, partition_by, "left_semi").join(staged.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(staged.join(touched, partition_by, "left_semi"))
+        balanced(merged, partition_by).write.partitionBy(*partition_by).parquet(stage)
+        (spark.read.schema(batch.schema).parquet(stage).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+        remove_own_folder(spark, stage)
+    remove_own_folder(spark, arrived)
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows to a folder of its own, so that a repeated batch replaces only itself."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -100,14 +102,17 @@ def keyed_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) ->
 
 
 def append_new_keys(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
-                    partition_by: list[str]) -> DataFrame:
+                    partition_by: list[str], among: Column | None = None) -> DataFrame:
     """Append the rows whose key the table at ``path`` does not hold yet; returns what was appended.
 
+    ``among`` says which stored rows can hold these keys; the filter reaches the scan.
+
     The new rows are materialised before the append, because their plan reads the same table.
     """
     fresh = rows.dropDuplicates(keys)
     if path_exists(spark, path):
-        fresh = keyed_join(fresh, spark.read.schema(rows.schema).parquet(path), keys, "left_anti")
+        stored = spark.read.schema(rows.schema).parquet(path)
+        fresh = keyed_join(fresh, stored if among is None else stored.where(among), keys, "left_anti")
     checkpoint_root(spark)
     fresh = fresh.checkpoint(eager=True)
     balanced(fresh, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
@@ -116,7 +121,8 @@ def append_new_keys(spark: SparkSession, path: str, rows: DataFrame, keys: list[
 
 def write_outbox(spark: SparkSession, path: str, outbox: DataFrame) -> DataFrame:
     """Publish once: add outbox rows for keys not yet in the outbox (partitioned by source)."""
-    return append_new_keys(spark, path, outbox, OUTBOX_KEY, ["source"])
+    first, last = outbox.agg(F.min("reference_period"), F.max("reference_period")).first()
+    return append_new_keys(spark, path, outbox, OUTBOX_KEY, ["source"], F.col("reference_period").between(first, last) if first else None)
 
 
 LEDGER_KEY = ["source", "indicator_id", "reference_period", "run_date"]
@@ -129,7 +135,7 @@ def append_ledger(spark: SparkSession, path: str, outbox_path: str, published_ke
                         "left_semi")
     rows = outbox.select("source", "indicator_id", F.col("indicator_name"), "reference_period",
                          F.lit(True).alias("posted"), F.lit(run_date).cast("date").alias("run_date"))
-    return append_new_keys(spark, path, rows, LEDGER_KEY, ["run_date"])
+    return append_new_keys(spark, path, rows, LEDGER_KEY, ["run_date"], F.col("run_date") == F.lit(run_date).cast("date"))
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -56,6 +56,9 @@ RELEASE_SCHEMA = T.StructType([T.StructField("indicator_id", T.StringType()),
                                T.StructField("reference_period", T.DateType()),
                                T.StructField("first_seen", T.TimestampNTZType())])
 
+#: Results as stored: one folder per micro-batch.
+BATCHED_RELEASES = T.StructType([*RELEASE_SCHEMA, T.StructField("batch_id", T.LongType())])
+
 
 def release_keys(calendar: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(series_id, indicator_id, reference_period)`` for every announced release of a catalog indicator."""
@@ -66,48 +69,39 @@ def release_keys(calendar: DataFrame, catalog: DataFrame) -> DataFrame:
     return rel.join(measures, "indicator_id")
 
 
-def merge_first_seen(spark: SparkSession, path: str, found: DataFrame) -> None:
-    """Keep the least ``first_seen`` per release across batches (idempotent under replay)."""
-    if ST.path_exists(spark, path):
-        found = found.unionByName(spark.read.schema(RELEASE_SCHEMA).parquet(path))
-    merged = found.groupBy("indicator_id", "reference_period").agg(F.min("first_seen").alias("first_seen"))
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
+def first_seen(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("indicator_id", "reference_period").agg(F.min("first_seen").alias("first_seen"))
 
 
 def stream_releases_from(spark: SparkSession, base_dir: str, store: str, as_of=DEFAULT_AS_OF,
                          publish: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Watch observations land; record when each release's reference period first has data; publish.
 
-    Each micro-batch is landed into the stored history, matched against the
-    announced releases, and (with ``publish``) the day's publishing run is
-    repeated over the history landed so far, so a release that was stale
-    earlier is published once its data arrives.
+    A release stays open until its data arrives. Each micro-batch writes the releases that it fulfils, or fulfils
+    earlier than known, to a folder of its own, so no result is ever rewritten and a run stopped at any point goes
+    on without loss. The batch is also landed into the stored history, and with ``publish`` the day's publishing
+    run is repeated over that history, so a release that was stale earlier is published once its data arrives.
     """
     from pulso.plans.history import land_observations
     from pulso.plans.publish import load_tables, publish_all_tables
 
     keys = release_keys(table(spark, base_dir, "calendar"), table(spark, base_dir, "catalog"))
-    keys = keys.checkpoint(eager=True)
+    keys = keys.withColumnRenamed("reference_period", "period").checkpoint(eager=True)
     out = f"{store}/releases"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        land_observations(spark, batch, f"{store}/observations", f"{store}/quarantine")
-        hits = (batch.where(nan_to_null("value").isNotNull())
-                .join(keys, (batch["series_id"] == keys["series_id"])
-                      & (batch["period"] == keys["reference_period"]))
-                .groupBy("indicator_id", "reference_period").agg(F.min("fetched_at").alias("first_seen")))
-        merge_first_seen(spark, out, hits)
+        valued = batch.where(nan_to_null("value").isNotNull()).groupBy("series_id", "period").agg(F.min("fetched_at").alias("first_seen"))
+        hits = first_seen(valued.join(keys, ["series_id", "period"]).withColumnRenamed("period", "reference_period"))
+        earlier = ST.read_or_empty(spark, out, BATCHED_RELEASES).where(F.col("batch_id") < batch_id)
+        known = first_seen(earlier).withColumnRenamed("first_seen", "known")
+        new = hits.join(known, ["indicator_id", "reference_period"], "left").where("known IS NULL OR first_seen < known").drop("known")
+        ST.write_batch(new, out, batch_id)
+        history = land_observations(spark, batch, f"{store}/observations", f"{store}/quarantine")
         if publish:
-            tables = load_tables(spark, base_dir)
-            hist = spark.read.parquet(f"{store}/observations")
-            tables["observations"] = hist.select("series_id", "period", "value", "fetched_at", "source")
-            publish_all_tables(spark, tables, as_of, f"{store}/publish")
-        batch.unpersist()
+            publish_all_tables(spark, load_tables(spark, base_dir) | {"observations": history}, as_of, f"{store}/publish")
 
     run_available(read_stream(spark, base_dir, "observations", files_per_batch), handle, f"{store}/_checkpoints/releases")
-    return ST.read_or_empty(spark, out, RELEASE_SCHEMA)
+    return first_seen(ST.read_or_empty(spark, out, BATCHED_RELEASES))
 
 
 def stream_releases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,28 +111,25 @@ def stream_releases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- one publication per indicator per day and per month ----
 
+ATTEMPTS = "source string, indicator_id string, run_date date, attempts long"
+
+
 def publish_once_from(spark: SparkSession, base_dir: str, store: str, files_per_batch: int | None = None) -> DataFrame:
-    """Count posted attempts per ``(source, indicator_id, run_date)`` with Spark's checkpointed state.
+    """Count posted attempts per ``(source, indicator_id, run_date)`` as the ledger grows.
 
-    The aggregation runs in ``complete`` mode, so each batch sees the whole
-    current count table; the first run date of each indicator in a month is
-    then marked and the result table replaced.
+    The stream keeps no state: each micro-batch writes its own counts once, and reading adds them up and marks each
+    indicator's first run date in a month. Late ledger rows of any age count.
     """
-    ledger = read_stream(spark, base_dir, "ledger", files_per_batch)
-    counts = (ledger.where(F.col("posted") & F.col("indicator_id").isNotNull())
-              .groupBy("source", "indicator_id", "run_date").agg(F.count(F.lit(1)).alias("attempts")))
     out = f"{store}/publish_once"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("source", "indicator_id", F.trunc("run_date", "month"))
-        marked = batch.withColumn("first_of_month", F.col("run_date") == F.min("run_date").over(w))
-        marked.write.mode("overwrite").parquet(out)
-
-    run_available(counts, handle, f"{store}/_checkpoints/publish_once", output_mode="complete")
-    schema = T.StructType([T.StructField("source", T.StringType()), T.StructField("indicator_id", T.StringType()),
-                           T.StructField("run_date", T.DateType()), T.StructField("attempts", T.LongType()),
-                           T.StructField("first_of_month", T.BooleanType())])
-    return ST.read_or_empty(spark, out, schema)
+        counted = batch.where(F.col("posted") & F.col("indicator_id").isNotNull())
+        ST.write_batch(counted.groupBy("source", "indicator_id", "run_date").agg(F.count(F.lit(1)).alias("attempts")), out, batch_id)
+
+    run_available(read_stream(spark, base_dir, "ledger", files_per_batch), handle, f"{store}/_checkpoints/publish_once")
+    counts = ST.read_or_empty(spark, out, ATTEMPTS).groupBy("source", "indicator_id", "run_date").agg(F.sum("attempts").alias("attempts"))
+    month = Window.partitionBy("source", "indicator_id", F.trunc("run_date", "month"))
+    return counts.withColumn("first_of_month", F.col("run_date") == F.min("run_date").over(month))
 
 
 def stream_publish_once(spark: SparkSession, base_dir: str) -> DataFrame:
