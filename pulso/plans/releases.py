@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from pulso.operators import releases as R
 from pulso.operators.catalog import bind_measures
+from pulso.operators.offences import REGIONS
 from pulso.operators.points import clean_points, points_of_series
 from pulso.plans.common import DEFAULT_AS_OF, table
-from pulso.sources.tables import nan_to_null
+from pulso.sources.tables import SCHEMAS, nan_to_null, table_path
 
 
 def due(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -103,6 +104,54 @@ def request_manifest(spark: SparkSession, base_dir: str, start="2026-12-08", end
             .select("day", "kind", F.col("payload_id").isNotNull().alias("landed"), "payload_id"))
 
 
+REQUESTED_SOURCES = ["central_bank", "stats_office", "survey_institute", "auto_makers"]
+CODED_SOURCE, OFFENCE_SOURCE, FIRST_OFFENCE_YEAR = "central_bank", "public_safety", 2022
+
+
+def series_requests(spark: SparkSession, base_dir: str, start, end) -> DataFrame:
+    """What releases from ``start`` to ``end`` need: each coded series, or the payload that holds an indicator.
+
+    A request has landed if its latest successful fetch was made on the release day or later.
+    """
+    calendar = table(spark, base_dir, "calendar").where(F.col("source").isin(REQUESTED_SOURCES) & F.col("release_date").between(R._d(start), R._d(end)))
+    catalog = table(spark, base_dir, "catalog")
+    due = calendar.join(catalog.select("source", "event", "indicator_id", "measures"), ["source", "event"])
+    coded = F.col("source") == CODED_SOURCE
+    items = F.explode(F.when(coded, F.array_compact("measures.series_id")).otherwise(F.array("indicator_id"))).alias("item")
+    wanted = due.select("source", coded.alias("coded"), items, F.col("release_date").alias("day")).distinct()
+    series = table(spark, base_dir, "observations").groupBy(F.col("series_id").alias("item")).agg(F.max("fetched_at").alias("fetched"))
+    pages = table(spark, base_dir, "payloads").where("status = 200").groupBy("url").agg(F.max("fetched_at").alias("fetched"))
+    held = spark.read.schema("url string, indicator_id string").parquet(table_path(base_dir, "payload_indicators"))
+    payloads = held.join(pages, "url").groupBy(F.col("indicator_id").alias("item")).agg(F.max("fetched").alias("fetched"))
+    latest = series.withColumn("coded", F.lit(True)).unionByName(payloads.withColumn("coded", F.lit(False)))
+    return wanted.join(latest, ["item", "coded"], "left").select(
+        "source", F.lit("series").alias("kind"), "item", "day", F.coalesce(F.to_date("fetched") >= F.col("day"), F.lit(False)).alias("landed"))
+
+
+def fetch_plan(spark: SparkSession, base_dir: str, start="2026-01-01", end="2026-12-31") -> DataFrame:
+    """Every request that the feeds need from ``start`` to ``end`` and whether its answer has landed.
+
+    Calendar pages are asked for once a month and publisher, offence counts once a year and region, gap pages every
+    weekday, and series for each release.
+    """
+    def each(values: list[str], name: str):
+        return F.explode(F.array(*map(F.lit, values))).alias(name)
+
+    first, last = R._d(start), R._d(end)
+    pages = spark.read.schema(SCHEMAS["payloads"]).parquet(table_path(base_dir, "calendar_pages")).where("status = 200")
+    fetched = pages.select("source", F.to_date(F.trunc("fetched_at", "month")).alias("day"), F.lit(True).alias("got")).distinct()
+    months = spark.range(1).select(F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))).alias("day"))
+    calendars = months.select("day", each(REQUESTED_SOURCES, "source")).join(fetched, ["source", "day"], "left").select(
+        "source", F.lit("calendar").alias("kind"), F.col("source").alias("item"), "day", F.col("got").isNotNull().alias("landed"))
+    gaps = request_manifest(spark, base_dir, start, end).select(F.lit(GAP_SOURCE).alias("source"), F.lit("gap").alias("kind"), F.col("kind").alias("item"), "day", "landed")
+    counted = table(spark, base_dir, "offence_months").select("year", F.col("region").alias("item"), F.lit(True).alias("got")).distinct()
+    years = spark.range(FIRST_OFFENCE_YEAR, int(str(end)[:4]) + 1).select(F.col("id").cast("int").alias("year"))
+    offences = years.select("year", each(list(REGIONS), "item")).join(counted, ["year", "item"], "left").select(
+        F.lit(OFFENCE_SOURCE).alias("source"), F.lit("offence").alias("kind"), "item", F.make_date("year", F.lit(1), F.lit(1)).alias("day"),
+        F.col("got").isNotNull().alias("landed"))
+    return calendars.unionByName(series_requests(spark, base_dir, start, end)).unionByName(gaps).unionByName(offences)
+
+
 def release_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per announced release: when its reference period first had a value, and how many days after the release date.
 

@@ -81,14 +81,51 @@ CATALOG_CSV_SCHEMA = T.StructType([f for f in CATALOG_SCHEMA.fields if f.name !=
                                   + [T.StructField("measures", T.StringType())])
 
 
-def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A catalog kept as a quoted CSV; ``measures`` is a JSON list of ``{series_id, label}`` in one cell.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Quoted CSV with a header line. Quotes are doubled within quotes, and a quoted text may hold line breaks.
 
     Short or malformed rows keep their missing cells as NULL (permissive mode).
     """
-    raw = (spark.read.schema(CATALOG_CSV_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
-           .option("quote", '"').option("escape", '"').csv(path))
-    return raw.withColumn("measures", F.from_json("measures", CATALOG_SCHEMA["measures"].dataType))
+    return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").option("multiLine", True)
+            .option("quote", '"').option("escape", '"').csv(path))
+
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A catalog kept as a quoted CSV; ``measures`` is a JSON list of ``{series_id, label}`` in one cell."""
+    return read_csv(spark, path, CATALOG_CSV_SCHEMA).withColumn("measures", F.from_json("measures", CATALOG_SCHEMA["measures"].dataType))
+
+
+#: Catalog files hold the measures as two lists of equal length: series ids and labels.
+LISTS = ["series", "labels"]
+PLAIN_FIELDS = [f for f in CATALOG_SCHEMA.fields if f.name != "measures"]
+
+
+def read_catalog_files(spark: SparkSession, json_path: str | None = None, csv_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Catalogs kept as JSON arrays of records and as CSV, in one table; and the rows left out, each with its ``reason``.
+
+    Measures stand in two parallel lists, ``series`` and ``labels``; in CSV every field is text, lists are JSON text,
+    empty text is no value, and a row needs a name and a subtitle.
+    """
+    lists = [T.StructField(name, T.ArrayType(T.StringType())) for name in LISTS]
+    found = []
+    if json_path:
+        record = T.StructType([*PLAIN_FIELDS, *lists, T.StructField("unread", T.StringType())])
+        rows = spark.read.schema(record).option("multiLine", True).option("columnNameOfCorruptRecord", "unread").json(json_path)
+        found.append(rows.select(*record.names).withColumn("reason", F.when(F.col("unread").isNotNull(), "not a catalog record")))
+    if csv_path:
+        texts = T.StructType([T.StructField(name, T.StringType()) for name in [f.name for f in PLAIN_FIELDS] + LISTS])
+        rows = read_csv(spark, csv_path, texts).select(*[F.nullif(F.col(name), F.lit("")).alias(name) for name in texts.names])
+        factor = F.col("multiplier").try_cast("double")
+        unnamed = F.col("name").isNull() | F.col("subtitle").isNull()
+        reason = F.when(F.col("multiplier").isNotNull() & factor.isNull(), "multiplier is not a number").when(unnamed, "no name or subtitle")
+        found.append(rows.withColumns({"reason": reason, "multiplier": factor, "unread": F.lit(None).cast("string")} | {name: parse_list(name) for name in LISTS}))
+    every = union_batches(*found)
+    series, labels = F.col("series"), F.col("labels")
+    reason = (F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("indicator_id").isNull(), "no indicator_id")
+              .when(series.isNull() | labels.isNull(), "no list of series or labels").when(F.size(series) != F.size(labels), "lists of different length"))
+    measures = F.transform(F.arrays_zip("series", "labels"), lambda m: F.struct(m["series"].alias("series_id"), m["labels"].alias("label")))
+    checked = every.withColumns({"reason": reason, "measures": measures})
+    return checked.where("reason IS NULL").select(*CATALOG_SCHEMA.names), checked.where("reason IS NOT NULL").drop("measures")
 
 
 def parse_list(text) -> Column:

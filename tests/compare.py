@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["observations", "catalog", "calendar", "ledger", "payloads", "gap_history", "offence_months",
-          "outbox"]
+          "outbox", "calendar_pages", "payload_indicators"]
 
 
 def data_dir(scale: str) -> str:
