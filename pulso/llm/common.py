@@ -23,6 +23,23 @@ def land(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def about(rows: DataFrame, number: int, *key: str) -> DataFrame:
+    """About ``number`` of the distinct ``rows``, chosen by the hash of ``key`` under a threshold set from their count.
+
+    Each task sends only its share, however many tasks there are; fewer rows than ``number`` are all taken.
+    """
+    rows = rows.distinct()
+    limit = (1 << 30) * number // max(rows.count(), 1)
+    return rows.filter(F.pmod(F.xxhash64(*key), F.lit(1 << 30)) < limit)
+
+
+def unused(name: str, taken: list[str]) -> str:
+    """``name``, with underscores before it until no column has it."""
+    while name.lower() in map(str.lower, taken):
+        name = f"_{name}"
+    return name
+
+
 def whole_text(text: str | Column) -> Column:
     """The text column with NULL as the empty text."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))

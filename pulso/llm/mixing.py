@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulso.llm.common import SPACES, land, whole_text
+from pulso.llm.common import SPACES, land, unused, whole_text
 
 WEIGHTS, BUDGET_SHARE, MOST_PASSES, SEED = (3.0, 1.0, 2.0), 1.5, 2.0, 17
 
@@ -127,9 +127,10 @@ def mix(spark: SparkSession, docs: DataFrame, seed: int = SEED, **targets) -> Da
 
 def take_mix(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with their columns unchanged."""
-    taken = mix(spark, docs).filter("copies > 0").groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken_id"]))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    taken = mix(spark, docs).filter("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
+    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
+    copy = unused("copy", docs.columns)
+    return repeated.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), taken["copies"])).alias(copy)).drop(copy)
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

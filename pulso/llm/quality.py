@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulso.llm.common import SPACES, let, whole_text
+from pulso.llm.common import SPACES, about, let, unused, whole_text
 
 #: Labelled documents to learn from: all of them up to this many, then those with the smallest id hashes.
 SAMPLE_ROWS = 4000
@@ -188,9 +188,8 @@ def rule_number(rules: list[Rule], stats: Column) -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Learn the decision list from ``labels`` (doc_id, quality 0 or 1) of at most ``sample_rows`` documents."""
-    sample = (labels.filter("quality is not null").select("doc_id", "quality").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows))
+    """Learn the decision list from ``labels`` (doc_id, quality 0 or 1) of about ``sample_rows`` documents."""
+    sample = about(labels.filter("quality is not null").select("doc_id", "quality"), sample_rows, "doc_id")
     known = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "quality", text_statistics("text").alias("stats"))
     rows = known.select("doc_id", "quality", *[v.alias(k) for k, v in features(F.col("stats")).items()]).collect()
     rows.sort(key=lambda row: (row["doc_id"], row["quality"]))
@@ -199,19 +198,20 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> l
                        bad) if bad.any() and not bad.all() else []
 
 
-def judge(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct ``quality_check``: the statistics, ``base_failed``, ``rule`` and ``kept``."""
-    stats = F.col("quality_check")
+def judge(docs: DataFrame, rules: list[Rule], text_col: str = "text", into: str = "quality_check") -> DataFrame:
+    """``docs`` with a struct column named ``into``: the statistics, ``base_failed``, ``rule`` and ``kept``."""
+    stats = F.col(into)
     failed = (stats["n_words"] < MIN_WORDS) | (100 * stats["n_repeat_words"] > 50 * stats["n_words"])
-    judged = docs.withColumn("quality_check", text_statistics(text_col))
+    judged = docs.withColumn(into, text_statistics(text_col))
     rule = rule_number(rules, stats)
-    return judged.withColumn("quality_check", F.struct(
-        "quality_check.*", failed.alias("base_failed"), rule.alias("rule"), (~failed & rule.isNull()).alias("kept")))
+    return judged.withColumn(into, F.struct(
+        f"{into}.*", failed.alias("base_failed"), rule.alias("rule"), (~failed & rule.isNull()).alias("kept")))
 
 
 def good_documents(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged."""
-    return judge(docs, rules, text_col).filter("quality_check.kept").select(*docs.columns)
+    check = unused("quality_check", docs.columns)
+    return judge(docs, rules, text_col, check).filter(f"{check}.kept").select(*docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

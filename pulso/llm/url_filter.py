@@ -21,7 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulso.llm.common import land, let
+from pulso.llm.common import about, land, let
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ class UrlModel:
 
     def __init__(self, spark: SparkSession, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS):
         """``labelled``: url, host, path and verdict."""
-        sample = land(spark, labelled.select("url", "host", "path", "verdict").orderBy(F.xxhash64("url"), "url").limit(sample_rows), "url-sample")
+        sample = land(spark, about(labelled.select("url", "host", "path", "verdict"), sample_rows, "url"), "url-sample")
         blocked = F.avg((F.col("verdict") == "block").cast("double"))
         self.usual, rows = sample.agg(blocked, F.count("*")).first()
         rates = sample.groupBy(suffix(1).alias("suffix")).agg((blocked * F.count("*") + self.usual_rate()) / (F.count("*") + 1))
