@@ -19,26 +19,25 @@ KEY = ["series_id", "period"]
 STORED = "series_id string, period date, value double, fetched_at timestamp_ntz, pct_change double, acc_12 double, year int"
 
 
-def looked_back(points: DataFrame, name: str) -> DataFrame:
-    """``points`` with the rows that each one's metrics depend on, as an array."""
-    recent = W.series_window().rowsBetween(1 - LOOKBACK, 0)
-    return points.withColumn(name, F.collect_list(F.struct("period", "value")).over(recent))
-
-
 def apply_fetches(spark: SparkSession, fetches: DataFrame, path: str) -> DataFrame:
     """Merge ``fetches`` into the metrics stored at ``path``; returns the keys whose metrics had to be refreshed.
 
     Only series with a fetch are read and computed again. Of a point's stored and new fetches the latest wins, so
-    batches can be applied twice or in parts.
+    batches can be applied twice or in parts. A point is refreshed if it or one of the rows that it looks back on is
+    new or has another value.
     """
     batch = clean_points(fetches).checkpoint(eager=True)
     stored = ST.read_or_empty(spark, path, STORED).join(batch.select("series_id").distinct(), "series_id", "left_semi")
     before = stored.select(*KEY, "value", "fetched_at")
-    points = looked_back(latest_fetch(before.unionByName(batch), KEY), "now")
-    metrics = points.withColumns({"pct_change": W.pct_change("value", 1), "acc_12": W.accumulated_growth("value", 12), "year": F.year("period")})
-    compared = metrics.join(looked_back(before, "then").select(*KEY, "then"), KEY, "left").checkpoint(eager=True)
-    ST.upsert_by_key(spark, path, compared.drop("now", "then").select("series_id", "period", "value", "fetched_at", "pct_change", "acc_12", "year"), KEY, ["year"])
-    return compared.where(~F.col("now").eqNullSafe(F.col("then"))).select(*KEY)
+    known = before.select(*KEY, F.struct("value").alias("known"))
+    points = latest_fetch(before.unionByName(batch), KEY).join(known, KEY, "left")
+    changed = ~F.struct("value").eqNullSafe(F.col("known"))
+    looked_back = W.series_window().rowsBetween(1 - LOOKBACK, 0)
+    metrics = points.withColumn("changed", changed).select(
+        *KEY, "value", "fetched_at", W.pct_change("value", 1).alias("pct_change"), W.accumulated_growth("value", 12).alias("acc_12"),
+        F.year("period").alias("year"), F.max("changed").over(looked_back).alias("refreshed")).checkpoint(eager=True)
+    ST.upsert_by_key(spark, path, metrics.drop("refreshed"), KEY, ["year"])
+    return metrics.where("refreshed").select(*KEY)
 
 
 def refresh_metrics(spark: SparkSession, base_dir: str, cut=DEFAULT_CUT, store: str | None = None) -> DataFrame:
