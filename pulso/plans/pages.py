@@ -48,6 +48,13 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return good.join(last.select("payload_id"), "payload_id", "left_semi")
 
 
+def read_once(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """Calendar pages with their texts, read in one pass and written by kind, so that no decoder reads a page again."""
+    read, path = P.read_pages(pages, CALENDAR_KINDS), new_store_dir(spark, "calendar-pages")
+    read.write.partitionBy("kind").parquet(path)
+    return spark.read.schema(read.schema).parquet(path)
+
+
 def decoded_releases(pages: DataFrame) -> DataFrame:
     """Every release that the pages announce: payload_id, event, release_date, reference_period."""
     items = P.agenda_items(pages).withColumn("event", stripped(P.decode_entities(F.col("event"))))
@@ -60,7 +67,7 @@ def decoded_releases(pages: DataFrame) -> DataFrame:
 
 def announced(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Dated releases of the latest pages with their publisher and fetch time; headings name no event."""
-    pages = latest_pages(fetched_calendar_pages(spark, base_dir, as_of))
+    pages = read_once(spark, latest_pages(fetched_calendar_pages(spark, base_dir, as_of)))
     rows = decoded_releases(pages).join(pages.select("payload_id", "source", "kind", "fetched_at"), "payload_id")
     return rows.where(F.col("release_date").isNotNull() & (F.col("event").isNotNull() | (F.col("kind") == "headings_html")))
 
@@ -115,7 +122,7 @@ def without_rows(pages: DataFrame, decoded: DataFrame, body: str) -> DataFrame:
 def unreadable_calendar_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar pages that announce nothing, with the reason."""
     pages = fetched_calendar_pages(spark, base_dir)
-    releases = decoded_releases(pages)
+    releases = decoded_releases(read_once(spark, pages))
     return without_rows(pages, releases.where("release_date IS NOT NULL OR event IS NOT NULL"), "body")
 
 

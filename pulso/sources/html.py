@@ -275,24 +275,6 @@ def _map(fn, series: pd.Series) -> pd.Series:
     return pd.Series([_safe(fn, b) for b in series], dtype=object)
 
 
-def select_texts_udf(container: str | None, selectors: list[str]):
-    """UDF: body → array of arrays (one per selector) of element texts."""
-
-    @F.pandas_udf(T.ArrayType(STRINGS))
-    def run(body: pd.Series) -> pd.Series:
-        return _map(lambda b: texts_in_container(b, container, selectors), body)
-
-    return run
-
-
-def table_rows_udf(table: str):
-    @F.pandas_udf(T.ArrayType(STRINGS))
-    def run(body: pd.Series) -> pd.Series:
-        return _map(lambda b: table_rows(b, table), body)
-
-    return run
-
-
 def attribute_udf(selector: str, name: str):
     @F.pandas_udf(T.StringType())
     def run(body: pd.Series) -> pd.Series:

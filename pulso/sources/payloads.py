@@ -6,13 +6,16 @@ Every decoder first keeps only its own kind of successful fetch (``status``
 other columns. JSON is decoded by Spark itself (``from_json`` with a
 declared schema); HTML and XLSX go through Arrow UDFs that return raw
 strings, and dates, numbers and patterns are then read by Spark
-expressions.
+expressions. One reader chooses what to take from a page by its kind, so
+payloads of many kinds can be read in one pass (``read_pages``); the
+decoders accept payloads read before as well as raw ones.
 """
 
 from __future__ import annotations
 
 from html.entities import name2codepoint
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +24,7 @@ from pulso.functions.dates import (MONTH_NAME_RE, add_business_days, month_from_
                                    parse_day_first, parse_month_year, parse_year_month_code)
 from pulso.operators.offences import MONTH_COLUMNS
 from pulso.sources import html as H
-from pulso.sources.workbook import decode_workbook_udf
+from pulso.sources.workbook import decode_workbook_udf, series_rows
 
 
 def landed(payloads: DataFrame, kind: str, binary: bool = False) -> DataFrame:
@@ -31,6 +34,64 @@ def landed(payloads: DataFrame, kind: str, binary: bool = False) -> DataFrame:
             .select("payload_id", "url", "fetched_at", col))
 
 
+GAP_TEXT = "div.page-content.blog-content"
+
+
+def workbook_cells(content: bytes) -> list[list[str | None]]:
+    """A workbook's cells as text: serial day, label and value."""
+    return [[None if x is None else str(x) for x in (cell["serial"], cell["label"], cell["value"])] for cell in series_rows(content)]
+
+
+#: What is taken from a page of each kind: lists of texts.
+PAGE_READERS = {
+    "calendar_list_html": lambda page: H.texts_in_container(page.decode(), "ul.agenda--lista", [
+        "div.agenda--lista__evento", "div.agenda--lista__data", "p.metadados.metadados--agenda"]),
+    "calendar_grid_html": lambda page: H.texts_in_container(page.decode(), "ul.calendario", [
+        "div.views-field-title", "div.views-field-field-divulgacao-data", "div.views-field-field-divulgacao-horario"]),
+    "headings_html": lambda page: H.texts_in_container(page.decode(), None, ["h4"]),
+    "result_html": lambda page: H.table_rows(page.decode(), "table#grdResultados"),
+    "prose_html": lambda page: [H.stripped_nodes(page.decode(), GAP_TEXT) or []],
+    "workbook": workbook_cells,
+}
+
+
+def page_texts(kind: str | None, page: bytes | None) -> list[list[str | None]] | None:
+    """The texts of one page; NULL if it can't be read, so that a broken page costs only its own rows."""
+    if page is None or kind not in PAGE_READERS:
+        return None
+    try:
+        return PAGE_READERS[kind](bytes(page))
+    except MemoryError:  # the task is to be tried again, not the page given up
+        raise
+    except Exception:  # whatever a broken file does to the reader
+        return None
+
+
+@F.pandas_udf(T.ArrayType(H.STRINGS))
+def page_texts_udf(kinds: pd.Series, pages: pd.Series) -> pd.Series:
+    return pd.Series([page_texts(kind, page) for kind, page in zip(kinds, pages)], dtype=object)
+
+
+def read_pages(payloads: DataFrame, kinds: list[str]) -> DataFrame:
+    """Successful fetches of ``kinds`` with the ``texts`` of their pages, all in one pass; only JSON keeps its body.
+
+    Written to files, the result can be decoded kind by kind without reading a page again.
+    """
+    body = F.col("body").cast("binary")
+    if "workbook" in kinds:
+        body = F.col("content") if kinds == ["workbook"] else F.when(F.col("kind") == "workbook", F.col("content")).otherwise(body)
+    good = payloads.where(F.col("kind").isin(kinds) & (F.col("status") == 200) & body.isNotNull())
+    is_json = F.col("kind").isin([kind for kind in kinds if kind not in PAGE_READERS])
+    kept = [F.when(is_json, F.col("body")).alias("body")] if set(kinds) - PAGE_READERS.keys() else []
+    texts = page_texts_udf.asNondeterministic()("kind", F.when(~is_json, body) if kept else body)
+    return good.select("payload_id", "source", "kind", "url", "fetched_at", "status", *kept, texts.alias("texts"))
+
+
+def with_texts(payloads: DataFrame, kind: str) -> DataFrame:
+    """Pages of one kind with their ``texts``, which are read now unless they were before."""
+    return payloads.where(F.col("kind") == kind) if "texts" in payloads.columns else read_pages(payloads, [kind])
+
+
 def decimal_point_number(text) -> Column:
     """A number written with an optional decimal point (``-0.55``), else NULL (``...``, ``-``)."""
     t = stripped(F.col(text) if isinstance(text, str) else text)
@@ -156,10 +217,8 @@ def _paired(lists: Column, n: int) -> Column:
 
 def decode_calendar_list(payloads: DataFrame) -> DataFrame:
     """Release-list pages → ``payload_id, pos, title, release_date, reference_period``."""
-    p = landed(payloads, "calendar_list_html")
-    udf = H.select_texts_udf("ul.agenda--lista", ["div.agenda--lista__evento", "div.agenda--lista__data",
-                                                  "p.metadados.metadados--agenda"])
-    rows = p.select("payload_id", F.posexplode(_paired(udf("body"), 3)).alias("i", "t"))
+    p = with_texts(payloads, "calendar_list_html")
+    rows = p.select("payload_id", F.posexplode(_paired(F.col("texts"), 3)).alias("i", "t"))
     meta = F.col("t.f2")
     ref = F.when(F.contains(meta, F.lit(":")), parse_month_year(F.substring_index(meta, ":", -1)))
     return rows.select("payload_id", (F.col("i") + 1).cast("int").alias("pos"), stripped("t.f0").alias("title"),
@@ -182,10 +241,8 @@ TITLE_PERIOD = r"(?iU)(?<!\p{L})(" + MONTH_NAME_RE + r")/(\d{4})"
 
 def decode_calendar_grid(payloads: DataFrame) -> DataFrame:
     """Survey calendar pages → event, release date and time, and the reference month from the title."""
-    p = landed(payloads, "calendar_grid_html")
-    udf = H.select_texts_udf("ul.calendario", ["div.views-field-title", "div.views-field-field-divulgacao-data",
-                                               "div.views-field-field-divulgacao-horario"])
-    rows = p.select("payload_id", F.posexplode(_paired(udf("body"), 3)).alias("i", "t"))
+    p = with_texts(payloads, "calendar_grid_html")
+    rows = p.select("payload_id", F.posexplode(_paired(F.col("texts"), 3)).alias("i", "t"))
     title = F.col("t.f0")
     found = F.regexp_extract(title, TITLE_PERIOD, 0)
     ref = F.when(found != "", month_start(F.regexp_extract(title, TITLE_PERIOD, 2),
@@ -200,8 +257,7 @@ def decode_calendar_grid(payloads: DataFrame) -> DataFrame:
 
 def decode_result_table(payloads: DataFrame) -> DataFrame:
     """Result-table pages → one value per data row and series column, dates read per table."""
-    p = landed(payloads, "result_html")
-    t = p.select("payload_id", H.table_rows_udf("table#grdResultados").asNondeterministic()("body").alias("rows"))
+    t = with_texts(payloads, "result_html").select("payload_id", F.col("texts").alias("rows"))
     t = t.where(F.size("rows") > 1)
     parts = F.aggregate(F.slice("rows", 2, F.size("rows")), F.lit(0),
                         lambda acc, r: F.greatest(acc, F.size(F.split(F.coalesce(F.get(r, F.lit(0)), F.lit("")), "/"))))
@@ -251,9 +307,8 @@ DAY_TOKEN = r"(?<!\d)(\d{2}/\d{2}/\d{4})(?!\d)"
 
 def heading_release_dates(payloads: DataFrame) -> DataFrame:
     """Heading pages → every valid dd/MM/yyyy date in h4 texts; the first is the release date."""
-    p = landed(payloads, "headings_html")
-    texts = H.select_texts_udf(None, ["h4"])("body")[0]
-    tokens = F.flatten(F.transform(texts, lambda t: F.regexp_extract_all(t, F.lit(DAY_TOKEN), 1)))
+    p = with_texts(payloads, "headings_html")
+    tokens = F.flatten(F.transform(F.get("texts", F.lit(0)), lambda t: F.regexp_extract_all(t, F.lit(DAY_TOKEN), 1)))
     dates = F.filter(F.transform(tokens, lambda s: F.try_to_date(s, "dd/MM/yyyy")), lambda d: d.isNotNull())
     out = p.select("payload_id", dates.alias("dates"))
     return out.select("payload_id", F.try_element_at("dates", F.lit(1)).alias("release_date"), "dates")
@@ -266,9 +321,8 @@ AMOUNT = r"média de:? ?([+\-–]?R\$ ?[+\-–]?\d+(?:,\d+)?)"
 
 def extract_gap_pages(payloads: DataFrame) -> DataFrame:
     """Daily gap pages → diesel and gasoline gap in percent and in R$ per litre, dated by fetch day."""
-    p = landed(payloads, "prose_html")
-    nodes = H.text_nodes_udf("div.page-content.blog-content").asNondeterministic()("body")
-    t = p.select("payload_id", F.to_date("fetched_at").alias("date"), F.coalesce(nodes, F.array()).alias("n"))
+    p = with_texts(payloads, "prose_html")
+    t = p.select("payload_id", F.to_date("fetched_at").alias("date"), F.coalesce(F.get("texts", F.lit(0)), F.array()).alias("n"))
     marked = F.filter("n", lambda s: F.startswith(s, F.lit(GAP_MARKER)))
     pcts = F.transform(F.flatten(F.transform(marked, lambda s: F.regexp_extract_all(s, F.lit(PERCENT), 1))),
                        lambda s: comma_number(s))
@@ -292,16 +346,13 @@ SERIAL_DAYS = (-693593, 2958465)
 
 def decode_workbook(payloads: DataFrame) -> DataFrame:
     """Workbooks → ``payload_id, period, label, value``; an unreadable file gives one row of NULLs."""
-    p = landed(payloads, "workbook", binary=True)
-    d = p.select("payload_id", decode_workbook_udf("content").alias("d"))
-    rows = F.when(F.col("d.error").isNull(), F.col("d.rows")).otherwise(
-        F.array(F.struct(F.lit(None).cast("double").alias("serial"), F.lit(None).cast("string").alias("label"),
-                         F.lit(None).cast("double").alias("value"))))
-    e = d.select("payload_id", F.explode(rows).alias("r"))
-    serial = F.when(F.floor("r.serial").between(*SERIAL_DAYS), F.floor("r.serial"))
-    period = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial.cast("int"))
-    return e.select("payload_id", period.alias("period"), F.col("r.label").alias("label"),
-                    F.col("r.value").alias("value"))
+    p = with_texts(payloads, "workbook")
+    nothing = F.array(F.array(*[F.lit(None).cast("string")] * 3))
+    cell = p.select("payload_id", F.explode(F.coalesce("texts", nothing)).alias("cell"))
+    serial, label, value = (F.get("cell", F.lit(i)) for i in range(3))
+    day = F.floor(serial.try_cast("double"))
+    period = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.when(day.between(*SERIAL_DAYS), day).cast("int"))
+    return cell.select("payload_id", period.alias("period"), label.alias("label"), value.try_cast("double").alias("value"))
 
 
 def decode_workbook_errors(payloads: DataFrame) -> DataFrame:

@@ -203,19 +203,17 @@ DECODED_SCHEMA = T.StructType([
 ])
 
 
+#: Every kind of payload that holds observations or calendar rows.
+DECODED_KINDS = ["agenda_json", "long_json", "month_matrix_json", *[kind for kind in P.PAGE_READERS if kind != "headings_html"]]
+
+
 def decode_any(payloads: DataFrame) -> DataFrame:
-    """Decode every known kind of payload into observation-like or calendar rows."""
-    src = payloads.select("payload_id", "source", "kind")
+    """Decode every known kind of payload, raw or read before, into observation-like or calendar rows."""
+    fields = [f for f in DECODED_SCHEMA.fields if f.name not in ("payload_id", "kind", "source", "target", "batch_id")]
 
     def shape(df: DataFrame, kind: str, target: str, **cols) -> DataFrame:
-        fields = []
-        for f in DECODED_SCHEMA.fields:
-            if f.name in ("payload_id", "kind", "source", "target", "batch_id"):
-                continue
-            c = cols.get(f.name)
-            fields.append((c if c is not None else F.lit(None)).cast(f.dataType).alias(f.name))
-        return (df.join(src, "payload_id").select("payload_id", "kind", "source", F.lit(target).alias("target"),
-                                                  *fields).where(F.col("kind") == kind))
+        return df.select("payload_id", F.lit(kind).alias("kind"), F.lit(target).alias("target"),
+                         *[cols.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
 
     parts = [
         shape(P.decode_agenda_json(payloads), "agenda_json", "calendar", event=F.col("event"),
@@ -245,17 +243,22 @@ def decode_any(payloads: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    out = out.join(payloads.select("payload_id", "kind", "source"), ["payload_id", "kind"])
+    return out.select([name for name in DECODED_SCHEMA.names if name != "batch_id"])
 
 
 def landed_payloads_from(spark: SparkSession, base_dir: str, store: str, files_per_batch: int | None = None) -> DataFrame:
-    """Decode payloads batch by batch; each batch's rows replace that batch's partition (replay-safe)."""
+    """Decode payloads batch by batch; each batch's rows have a folder of their own, so a repeated batch replaces only itself.
+
+    A batch is scanned once: the texts of its pages are written by kind, and each decoder reads those of its own kind.
+    """
     out = f"{store}/decoded"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = decode_any(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(out))
+        read, stage = P.read_pages(batch, DECODED_KINDS), ST.staging_path(spark, "pages")
+        read.write.partitionBy("kind").parquet(stage)
+        ST.write_batch(decode_any(spark.read.schema(read.schema).parquet(stage)), out, batch_id)
+        ST.remove_own_folder(spark, stage)
 
     run_available(read_stream(spark, base_dir, "payloads", files_per_batch), handle, f"{store}/_checkpoints/payloads")
     return ST.read_or_empty(spark, out, DECODED_SCHEMA).drop("batch_id")

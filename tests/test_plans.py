@@ -9,6 +9,9 @@ import pytest
 
 from compare import data_dir
 from pulso.plans import charts, indicators, metrics, releases, reports
+from pulso.sources import payloads as P
+from pulso.sources.tables import read_table
+from pulso.streaming import jobs as streams
 
 
 def plan(df) -> str:
@@ -55,3 +58,14 @@ def test_a_frequent_series_is_split_by_period_before_it_is_reduced(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert re.search(r"Exchange hashpartitioning\(series_id#\d+, period#\d+", p)
+
+
+def test_landed_pages_of_all_kinds_are_read_in_one_step(spark, scratch):
+    payloads = read_table(spark, data_dir("sf0.001"), "payloads")
+    read = P.read_pages(payloads, streams.DECODED_KINDS)
+    p = plan(read)
+    assert p.count("ArrowEvalPython") == 1 and len(scans(p)) == 1
+    read.write.partitionBy("kind").parquet(f"{scratch}/pages")
+    decoded = streams.decode_any(spark.read.schema(read.schema).parquet(f"{scratch}/pages"))
+    assert "ArrowEvalPython" not in plan(decoded)
+    assert sorted(map(repr, decoded.collect())) == sorted(map(repr, streams.decode_any(payloads).collect()))
