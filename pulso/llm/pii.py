@@ -2,7 +2,8 @@
 
 Regular expressions propose spans, validators confirm them (Luhn for cards, mod-97 for account
 numbers, ranges and digit counts for addresses and phones), and words shortly before a span raise its
-score. All positions are code points with an exclusive end.
+score. A kind whose form is common in other text, such as social security numbers, scores too little
+without such a word, and its spans then stay out. All positions are code points with an exclusive end.
 
 Defined results: NULL text counts as empty and gives no spans; equal texts give equal spans; overlapping
 spans all stay; an empty table gives no rows; other columns of the input are ignored.
@@ -19,6 +20,9 @@ from pulso.llm.common import whole_text
 
 CONTEXT_CHARS = 40
 
+#: What a word of context adds to a span's score, and the least score of a span that counts.
+CONTEXT_SCORE, LEAST_SCORE = 0.25, 0.5
+
 
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -52,7 +56,8 @@ class Kind:
 
     ``hint`` is a plain string that every match contains; texts without it are not searched.
     With ``head``, a match takes only that many characters and its group 1 looks ahead for the whole
-    value, so that a value that begins within an unconfirmed one is found as well.
+    value, so that a value that begins within an unconfirmed one is found as well. ``score`` is that of
+    a confirmed span without context.
     """
 
     name: str
@@ -61,6 +66,7 @@ class Kind:
     context: str
     hint: str = ""
     head: int = 0
+    score: float = 0.7
 
 
 OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -100,6 +106,8 @@ KINDS = [
          lambda v: F.length(digits(v)).between(9, 15), "phone|call|tel|mobile", "+"),
     Kind("iban", account_pattern(),
          lambda v: F.length(F.regexp_replace(v, " ", "")).between(15, 34) & mod97(v), "iban|account|bank", head=4),
+    Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
+         lambda v: F.lit(True), r"social security|\bssn\b|taxpayer", "-", score=0.3),
 ]
 
 
@@ -117,9 +125,10 @@ def kind_spans(text: Column, kind: Kind, rank: int) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["value"]), F.lit(0))
         near = F.lower(F.right(piece["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
+        score = F.when(near, kind.score + CONTEXT_SCORE).otherwise(kind.score)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
-                        piece["value"].alias("value"), F.when(near, 0.95).otherwise(0.7).alias("score"))
-        good = piece["value"].isNotNull() & F.coalesce(kind.confirm(piece["value"]), F.lit(False))
+                        piece["value"].alias("value"), score.alias("score"))
+        good = piece["value"].isNotNull() & (score >= LEAST_SCORE) & F.coalesce(kind.confirm(piece["value"]), F.lit(False))
         return F.struct((start + kind.head if kind.head else end).alias("at"), F.when(good, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
     found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("found")), take, lambda state: state["found"])
@@ -144,11 +153,11 @@ def of_kinds(spans: str | Column, names: list[str]) -> Column:
 
 
 def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document: how many e-mail addresses, IP addresses, cards and phones, and where each span lies."""
+    """Per document: how many e-mail addresses, IP addresses, cards and phones, where each span lies, and its score."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     found = personal_data(docs).select("doc_id", "spans")
     base = [kind.name for kind in KINDS[:4]]
     counts = [F.size(of_kinds("spans", [k])).cast("long").alias(f"n_{k}") for k in base]
     base_list = span_list(of_kinds("spans", base))
     return found.select("doc_id", *counts, F.sha2(base_list.cast("binary"), 256).alias("base_sha256"),
-                        span_list(F.col("spans")).alias("spans"))
+                        span_list(F.col("spans")).alias("spans"), F.col("spans.score").alias("scores"))
