@@ -2,11 +2,11 @@
 
 Texts are cut where a rolling hash of the last 16 bytes says so, so documents that share a passage share
 its chunks wherever it stands. Documents are brought together by their smallest chunk hash, which near
-copies have in common; a task encodes each chunk it meets once. A cut can fall inside a word, so what
-stands between the last white space of one chunk and the first of the next is joined and encoded again.
-No token spans white space, so the parts then agree exactly with the ids of the whole text.
-
-This holds for vocabularies that drop white space, as word-level BPE files do. Defined results: NULL text
+copies have in common; a task encodes each chunk it meets once. A cut can fall inside a word, so every
+join is repaired. Vocabularies that drop white space, as word-level BPE files do, have no token that spans
+it: what stands between the last white space of one chunk and the first of the next is encoded again. With
+other vocabularies a window around the join is encoded again and widened until it agrees with the chunks on
+both sides. Either way the parts agree exactly with the ids of the whole text. Defined results: NULL text
 counts as empty; an empty text has no ids and decodes to the empty text; very long texts need memory for
 one text and its ids; repeated rows get equal results; an empty table gives no rows.
 """
@@ -16,8 +16,10 @@ from __future__ import annotations
 import os
 import re
 import struct
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, processors
 
 from pulso.llm.common import whole_text
 
@@ -40,6 +42,10 @@ CHUNKS_HELD, WORDS_HELD = 1 << 14, 300_000
 #: What the vocabulary puts at the end of a word's last token, and how many words are encoded side by side.
 WORD_END, WORDS_AT_ONCE = b"</w>", 2048
 
+#: Characters encoded again on each side of a join at first and at most (then the whole text is), and how far from
+#: the window's ends and the join a word must lie to count as agreed: more than any rule for splitting words looks ahead.
+REACH, WIDEST, MARGIN = 128, 1 << 14, 32
+
 #: Rows whose results are handed over together.
 ROWS_OUT = 256
 
@@ -154,10 +160,98 @@ class ChunkEncoder:
         return found | ({len(parts): open_word} if open_word else {})
 
 
+def long_chunks(text: str) -> Iterator[str]:
+    """The chunks of a text, short ones joined with the next, as each join costs a window."""
+    open_chunk = b""
+    for part in chunks(text.encode()) if text else []:
+        open_chunk += part
+        if len(open_chunk) >= 4 * REACH:
+            yield open_chunk.decode()
+            open_chunk = b""
+    if open_chunk:
+        yield open_chunk.decode()
+
+
+class Piece:
+    """Token ids of a text, and where its words begin: positions in the text and in the ids."""
+
+    def __init__(self, ids: list[int], places: list[int], firsts: list[int]):
+        self.ids, self.places, self.firsts = ids, places, firsts
+
+    def agreed(self, other: Piece, shift: int, low: int, high: int) -> tuple[int, int] | None:
+        """The first word between ``low`` and ``high`` that both have with equal ids: its number here and there.
+
+        ``other`` begins ``shift`` characters after this text.
+        """
+        there = dict(zip(other.places, range(len(other.places))))
+        at = bisect_left(self.places, low)
+        for n, (begin, end) in enumerate(pairwise(islice(self.places, at, None)), at):
+            if end > high:
+                return None
+            m = there.get(begin - shift)
+            if m is not None and there.get(end - shift) == m + 1 and (
+                    self.ids[self.firsts[n]:self.firsts[n + 1]] == other.ids[other.firsts[m]:other.firsts[m + 1]]):
+                return n, m
+        return None
+
+    def replace_from(self, n: int, other: Piece, first: int, last: int, shift: int) -> None:
+        """Put the words ``first`` to ``last`` (exclusive) of ``other`` in place of those from the ``n``-th on."""
+        del self.ids[self.firsts[n] if n < len(self.firsts) else len(self.ids):], self.places[n:], self.firsts[n:]
+        begin = other.firsts[first] if first < len(other.firsts) else len(other.ids)
+        moved = len(self.ids) - begin
+        self.places += [place + shift for place in other.places[first:last]]
+        self.firsts += [at + moved for at in other.firsts[first:last]]
+        self.ids += other.ids[begin:other.firsts[last] if last < len(other.firsts) else len(other.ids)]
+
+
+class WindowEncoder:
+    """Encodes texts chunk by chunk with any vocabulary; results as those of ``ChunkEncoder``.
+
+    Splitting a text into words depends only on what follows, so from a word on which two encodings agree they stay equal.
+    """
+
+    def __init__(self, file: str | None = None):
+        self.tokenizer = tokenizer(file)
+        self.tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)  # positions with white space, same ids
+        self.piece = lru_cache(CHUNKS_HELD)(self.read)
+
+    def read(self, text: str) -> Piece:
+        found = self.tokenizer.encode(text, add_special_tokens=False)
+        words, offsets = found.word_ids, found.offsets
+        firsts = [i for i, word in enumerate(words) if i == 0 or word != words[i - 1]]
+        return Piece(found.ids, [offsets[i][0] for i in firsts], firsts)
+
+    def ids(self, text: str) -> list[int]:
+        whole, end = Piece([], [], []), 0
+        for chunk in long_chunks(text):
+            piece, reach = self.piece(chunk), REACH
+            stop = end + len(chunk)
+            while end:
+                first, last = max(end - reach, 0), min(end + reach, stop)
+                window = self.read(text[first:last])
+                left = whole.agreed(window, first, first + 1, end - MARGIN) if first else (0, 0)
+                right = piece.agreed(window, first - end, 1, last - end - MARGIN) if last < stop else (len(piece.places), len(window.places))
+                if left and right:
+                    whole.replace_from(left[0], window, left[1], right[1], first)
+                    break
+                if reach >= WIDEST:
+                    return self.tokenizer.encode(text, add_special_tokens=False).ids
+                reach *= 2
+            whole.replace_from(len(whole.places), piece, right[0] if end else 0, len(piece.places), end)
+            end = stop
+        return whole.ids
+
+    def encode(self, texts: list[bytes]) -> list[tuple[bytes, bytes]]:
+        ids = [self.ids(text.decode()) for text in texts]
+        decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        return [(struct.pack(f"<{len(i)}I", *i), text.encode()) for i, text in zip(ids, decoded)]
+
+
 @lru_cache(maxsize=1)
-def encoder(file: str | None) -> ChunkEncoder:
+def encoder(file: str | None) -> ChunkEncoder | WindowEncoder:
     """The worker's encoder, which keeps what it learned from one task to the next."""
-    return ChunkEncoder(file)
+    spaced = tokenizer(file).encode("a \n", add_special_tokens=False).tokens
+    return ChunkEncoder(file) if len(spaced) == 1 and spaced[0].encode().endswith(WORD_END) else WindowEncoder(file)
 
 
 def split_edges(chunk: bytes) -> tuple[bytes, list[bytes], bytes | None]:
