@@ -12,7 +12,9 @@ from pulso.operators import charts as CH
 from pulso.operators import windows as W
 from pulso.plans.reports import DISPLAY
 from pulso.operators.catalog import REPORT_KINDS, indicator_points
+from pulso.operators.drawing import draw_charts, write_pictures
 from pulso.plans.common import points, table
+from pulso.session import new_store_dir
 
 
 def kinds_points(spark: SparkSession, base_dir: str, *kinds: str) -> DataFrame:
@@ -69,8 +71,8 @@ def rates_for_levels(scaled: DataFrame) -> DataFrame:
     return rated.withColumn("value", value).drop("_mom", "_acc")
 
 
-def chart_book(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The chart rows of every indicator in one table, with axis and value labels ready to draw.
+def chart_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chart rows of every indicator with their labels, where a bar starts (``base``) and how it is drawn (``form``).
 
     All charts read the same reduced points. Charts of one measure carry its label; year-end bars are dated
     31 December and keep their own axis label.
@@ -82,14 +84,30 @@ def chart_book(spark: SparkSession, base_dir: str) -> DataFrame:
 
     month = F.get(F.array(*[F.lit(m[:3]) for m in MONTHS_PT]), F.month("period") - 1)
     axis = F.concat(month, F.lit("/"), F.date_format("period", "yy"))
-    no_panel = F.lit(None).cast("string")
     first = table(spark, base_dir, "catalog").select("indicator_id", F.get("measures", F.lit(0))["label"].alias("measure"))
     flows = CH.chart_monthly_flow(of("flow")).withColumnRenamed("month_end", "period").join(first, "indicator_id")
     years = CH.chart_year_end(of("stock")).withColumn("period", F.make_date("year", F.lit(12), F.lit(31))).join(first, "indicator_id")
-    with_panels = [CH.chart_signed_stack(of("fiscal")), CH.chart_paired_rates(rates_for_levels(of("percent"))),
-                   CH.chart_signed_bars(of("balance")), CH.chart_stack(of("components"))]
-    without = [flows, CH.chart_lines(of("rates", "index")), CH.chart_overlay(of("grouped", "counts"))]
-    rows = [c.withColumn("x_label", axis) for c in with_panels + [c.withColumn("panel", no_panel) for c in without]]
-    columns = ["indicator_id", "panel", "measure", "period", "value", "x_label"]
-    book = reduce(DataFrame.union, [c.select(columns) for c in rows + [years.withColumn("panel", no_panel)]])
-    return book.withColumn("value_label", F.format_number("value", 2))
+    charts = [("bar", CH.chart_signed_stack(of("fiscal"))), ("beside", CH.chart_paired_rates(rates_for_levels(of("percent")))),
+              ("bar", CH.chart_signed_bars(of("balance"))), ("bar", CH.chart_stack(of("components"))), ("bar", flows),
+              ("line", CH.chart_lines(of("rates", "index"))), ("within", CH.chart_overlay(of("grouped", "counts"))), ("bar", years)]
+
+    def alike(form: str, chart: DataFrame) -> DataFrame:
+        missing = {"panel": F.lit(None).cast("string"), "x_label": axis, "base": F.lit(0.0)}
+        chart = chart.withColumns({name: value for name, value in missing.items() if name not in chart.columns})
+        return chart.select("indicator_id", "panel", "measure", "period", "value", "x_label", "base", F.lit(form).alias("form"))
+
+    return reduce(DataFrame.union, [alike(*chart) for chart in charts]).withColumn("value_label", F.format_number("value", 2))
+
+
+def chart_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chart rows of every indicator in one table, with axis and value labels ready to draw."""
+    return chart_rows(spark, base_dir).select("indicator_id", "panel", "measure", "period", "value", "x_label", "value_label")
+
+
+def render_charts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chart of every indicator as an SVG picture, also written as one file per indicator beside the stored table."""
+    folder = new_store_dir(spark, "charts")
+    draw_charts(chart_rows(spark, base_dir), table(spark, base_dir, "catalog")).write.parquet(f"{folder}/table")
+    charts = spark.read.parquet(f"{folder}/table")
+    write_pictures(charts, f"{folder}/pictures")
+    return charts
