@@ -8,7 +8,10 @@ are candidates, and the whole fingerprints decide.
 
 Large groups of near copies cost no pairs: each entry is first compared with the first of its list and
 with its neighbours in order of value, which joins most of a group; only lists that still hold several
-groups are then searched for pairs between groups.
+groups are then searched for pairs between groups. Long lists are first divided: if the bits outside the
+segment are cut into ``max_bits + n`` pieces, near copies have at least ``n`` of them in common, so it is enough
+to compare entries that share ``n`` pieces. The longer the list, the more pieces, which keeps the pairs per
+document level as the corpus grows.
 
 Defined results: NULL text counts as empty; a text of fewer words than a shingle is one shingle; a text
 without words has fingerprint zero and links like any other; repeated rows share a component; a
@@ -17,6 +20,8 @@ component's id is its smallest document id; an empty table gives no rows; other
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -34,6 +39,10 @@ SEGMENTS = [(0, 22), (22, 21), (43, 21)]
 #: How far back in its list each entry is compared before groups are formed.
 NEIGHBOURS = (1, 2)
 
+#: Entries above which a list is divided by one piece in common, by two, and so on. Each step lists an entry more
+#: often; an entry costs about as much as ten comparisons, and at these lengths a step saves more than it costs.
+LONG_LISTS = (1 << 6, 1 << 13, 1 << 18, 1 << 21)
+
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The fingerprint of one UTF-8 text as a signed 64-bit integer."""
@@ -64,11 +73,40 @@ def variants(value: Column) -> Column:
                      for first, width in SEGMENTS for i in range(width)])
 
 
+def piece_masks(first: int, width: int, max_bits: int, common: int) -> Column:
+    """The bits outside a segment cut into ``max_bits + common`` pieces: a mask for every choice of ``common`` of them."""
+    outside = [bit for bit in range(64) if not first <= bit < first + width]
+    pieces = [sum(1 << int(bit) for bit in piece) for piece in np.array_split(outside, max_bits + common)]
+    masks = np.array([sum(chosen) for chosen in combinations(pieces, common)], np.uint64).view(np.int64)
+    return F.array(*[F.lit(int(mask)).cast("long") for mask in masks])
+
+
+def parts(value: Column, variant: Column, entries: Column, max_bits: int, long_lists: tuple[int, ...]) -> Column:
+    """The parts that a fingerprint has in a list of so many ``entries``; near copies have at least one in common."""
+    masks = F.lit(None)
+    for first, width in SEGMENTS:
+        step = piece_masks(first, width, max_bits, 0)
+        for common, longest in enumerate(long_lists, 1):
+            step = F.when(entries > longest, piece_masks(first, width, max_bits, common)).otherwise(step)
+        masks = F.when(F.shiftright(variant, 22) >= first, step).otherwise(masks)
+    return F.transform(masks, lambda mask, place: F.struct(place.alias("place"), value.bitwiseAND(mask).alias("bits")))
+
+
 def close(a: Column, b: Column, max_bits: int) -> Column:
     return F.bit_count(a.bitwiseXOR(b)) <= max_bits
 
 
-def link(spark: SparkSession, values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def pairs_between_groups(grouped: DataFrame, max_bits: int = MAX_BITS, long_lists: tuple[int, ...] = LONG_LISTS) -> DataFrame:
+    """Every two fingerprints (value, other) of different groups (a, b) that share a part of a list."""
+    whole = Window.partitionBy("variant")
+    mixed = grouped.select(F.explode(variants(F.col("value"))).alias("variant"), "value", "root").withColumns(
+        {"low": F.min("root").over(whole), "high": F.max("root").over(whole), "entries": F.count("*").over(whole)}).filter("low < high")
+    mixed = mixed.withColumn("part", F.explode(parts(F.col("value"), F.col("variant"), F.col("entries"), max_bits, long_lists)))
+    others = mixed.filter("root > low").select("variant", "part", F.col("value").alias("other"), F.col("root").alias("a"))
+    return others.join(mixed.select("variant", "part", "value", F.col("root").alias("b")), ["variant", "part"]).filter("a != b")
+
+
+def link(spark: SparkSession, values: DataFrame, max_bits: int = MAX_BITS, long_lists: tuple[int, ...] = LONG_LISTS) -> DataFrame:
     """(value, root) for every distinct fingerprint in ``values``: equal roots mean one component."""
     if max_bits > 2 * len(SEGMENTS) - 1:
         raise ValueError(f"{len(SEGMENTS)} segments find at most {2 * len(SEGMENTS) - 1} differing bits")
@@ -80,12 +118,7 @@ def link(spark: SparkSession, values: DataFrame, max_bits: int = MAX_BITS) -> Da
     first = components(spark, near.select("a", F.explode("near").alias("b")))
     grouped = land(spark, values.join(first, values.value == first.node, "left").select("value", F.coalesce("root", "value").alias("root")),
                    "simhash-groups")
-    whole = Window.partitionBy("variant")
-    mixed = grouped.select(F.explode(variants(F.col("value"))).alias("variant"), "value", "root").withColumns(
-        {"low": F.min("root").over(whole), "high": F.max("root").over(whole)}).filter("low < high")
-    others = mixed.filter("root > low").select("variant", F.col("value").alias("other"), F.col("root").alias("a"))
-    pairs = others.join(mixed.select("variant", "value", F.col("root").alias("b")), (others.variant == mixed.variant) & (
-        F.col("a") != F.col("b")) & close(F.col("other"), F.col("value"), max_bits))
+    pairs = pairs_between_groups(grouped, max_bits, long_lists).filter(close(F.col("other"), F.col("value"), max_bits))
     second = components(spark, pairs.select("a", "b"))
     return grouped.join(second, grouped.root == second.node, "left").select("value", F.coalesce(second.root, grouped.root).alias("root"))
 
