@@ -137,7 +137,9 @@ def draw_charts(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 def write_pictures(charts: DataFrame, path: str) -> None:
     """One ``.svg`` file per indicator, in a folder ``indicator_id=...`` under ``path``.
 
-    The CSV writer names the files; the separator and the missing quote are characters no picture holds.
+    Many small files take longer to create than to fill, so all cores share them. The CSV writer names the files;
+    the separator and the missing quote are characters no picture holds.
     """
-    (charts.select("indicator_id", "svg").write.partitionBy("indicator_id")
+    cores = charts.sparkSession.sparkContext.defaultParallelism
+    (charts.select("indicator_id", "svg").repartition(cores, "indicator_id").write.partitionBy("indicator_id")
      .options(extension="svg", sep="\x01", quote="", escape="\x02").csv(path))
