@@ -3,7 +3,7 @@
 Each paragraph (line) is compared with notice templates by its telling word pairs, those that are not made
 of function words and numbers alone. Paragraphs that are like a template, or that speak of a licence,
 copyright, permission or redistribution, are scored by a multinomial logistic regression over these pairs,
-learned from the templates and from ordinary paragraphs. A family is named only if its probability exceeds
+learned from the templates and from all ordinary paragraphs. A family is named only if its probability exceeds
 what all but a few held-out ordinary paragraphs reach, and if the paragraph is like that family's templates;
 otherwise the notice is ``unknown``. A paragraph like no template could not be named, so none is lost unscored.
 
@@ -14,6 +14,7 @@ of equally probable families the first by name wins; an empty table gives no row
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -21,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulso.llm.common import about, land, let, whole_text
+from pulso.llm.common import land, let, whole_text
 
 #: Usual wordings of notices, by family: short ones, and the paragraphs of the longer notices and licences in full.
 TEMPLATES = {
@@ -105,8 +106,8 @@ SUBJECT = ("(?iu)licen[cs]e|licencia\\b|lizenz|copyright|urheberrecht|permission
 FUNCTION_WORDS = set("""a all an and any are as at be but by for from has have if in is it its may no not of on or so that the their this to under was
     which will with you your bajo das de del dem den der des die du el en et la las le les los por sous un una und unter y""".split())
 
-#: Documents whose paragraphs serve as ordinary examples, and as many paragraphs that speak of licences, chosen by the smallest hashes.
-ORDINARY_DOCUMENTS, ORDINARY_PARAGRAPHS = 300, 2000
+#: All ordinary paragraphs of a kind together weigh at most as much as so many notices, so that they don't drown the templates.
+ORDINARY_WEIGHT = 2000
 
 #: A paragraph is like a family's templates if this share of its own telling pairs, and FEWEST at least, are theirs, or if it holds this
 #: share of one template. A template with fewer pairs than LONG must be there in full: the bare name of a licence is no notice.
@@ -193,32 +194,57 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split(whole_text("text"), PARAGRAPH_END)).alias("paragraph", "text")).filter("trim(text) != ''")
 
 
+def for_model(texts: DataFrame) -> DataFrame:
+    """Compared ``texts`` as the model needs them: ``scored``, ``held`` (out of learning) and, of those that are not scored, only the pairs."""
+    scored = (F.array_max("alike") >= SIMILAR) | F.col("text").rlike(SUBJECT)
+    marked = texts.withColumns({"scored": scored, "held": F.xxhash64("text") % 2 == 0})
+    kept = [F.when(F.col("scored"), F.col(name)).alias(name) for name in texts.columns if name != "pairs"]
+    return marked.select(*kept, F.array_sort("pairs").alias("pairs"), "scored", "held")
+
+
 class LicenceModel:
     """A classifier of notices with a calibrated unknown class.
 
-    ``spoken`` has compared paragraphs of the kind that is scored. Those like no template serve as ordinary
-    examples, with paragraphs of some documents and MENTIONS; half of them are held out for the threshold.
+    Every paragraph of ``docs`` and ``spoken`` that is like no template is an ordinary example; half of them are held
+    out for the threshold. ``docs`` are documents, ``spoken`` compared paragraphs of the kind that is scored, whose
+    repeats count once. The model sees a paragraph's pairs alone, so equal sets of pairs are one example with their number.
     """
 
-    def __init__(self, spark: SparkSession, docs: DataFrame, spoken: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS):
+    def __init__(self, spark: SparkSession, docs: DataFrame, spoken: DataFrame):
         self.families = [UNKNOWN, *sorted(TEMPLATES)]
         self.counts = HashingTF(inputCol="pairs", outputCol="_features", numFeatures=1 << 14, binary=True)
         # Notices also stand within other text, so each template is learned alone, without its first words and between ordinary sentences.
         notices = [(self.families.index(family), text) for family, texts in WORDINGS.items() for i, t in enumerate(texts) for text in (
             *(" ".join(t.split()[cut:]) for cut in (0, 1, 2)), f"{MENTIONS[i % len(MENTIONS)]} {t} {MENTIONS[(i + 1) % len(MENTIONS)]}")]
-        few = about(docs.select("doc_id"), ordinary_documents, "doc_id")
-        chosen = land(spark, docs.join(few, "doc_id", "left_semi").select("doc_id", "text"), "ordinary-documents")
-        speaking = about(spoken.filter(F.array_max("alike") < SIMILAR).select("text", "pairs"), ORDINARY_PARAGRAPHS, "text")
-        plain = compared(paragraphs(chosen).select("text")).filter(F.array_max("alike") < SIMILAR).select("text", "pairs")
-        mentions = compared(spark.createDataFrame([(t,) for t in MENTIONS], "text string")).select("text", "pairs")
-        ordinary = land(spark, plain.unionByName(speaking).unionByName(mentions).withColumn("held", F.xxhash64("text") % 2 == 0), "ordinary-paragraphs")
-        examples = compared(spark.createDataFrame(notices, "label int, text string")).select("label", "pairs").unionByName(
-            ordinary.filter("not held").select(F.lit(0).alias("label"), "pairs"))
-        learner = LogisticRegression(featuresCol="_features", labelCol="label", predictionCol="_label", probabilityCol="_probability",
+        plain = (docs if "scored" in docs.columns else for_model(compared(paragraphs(docs)))).filter("not scored").select("held", "pairs")
+        speaking = spoken.filter(F.array_max("alike") < SIMILAR).select("text", F.array_sort("pairs").alias("pairs")).dropDuplicates(["text"])
+        mentions = compared(spark.createDataFrame([(t,) for t in MENTIONS], "text string"))
+        kinds = {"plain": plain, "speaking": speaking.select((F.xxhash64("text") % 2 == 0).alias("held"), "pairs"),
+                 "mention": mentions.select((F.xxhash64("text") % 2 == 0).alias("held"), F.array_sort("pairs").alias("pairs"))}
+        every = reduce(DataFrame.unionByName, [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()])
+        counted = land(spark, every.groupBy("kind", "held", "pairs").count(), "ordinary-paragraphs")
+        #: How many ordinary paragraphs of each kind the model knows.
+        self.ordinary = {r["kind"]: r["n"] for r in counted.groupBy("kind").agg(F.sum("count").alias("n")).collect()}
+        factor = F.create_map(*[F.lit(x) for kind, n in self.ordinary.items() for x in (kind, min(1.0, ORDINARY_WEIGHT / n))])[F.col("kind")]
+        ordinary = counted.select("held", "pairs", (F.col("count") * factor).alias("weight"))
+        learned = compared(spark.createDataFrame(notices, "label int, text string")).withColumn("label", F.col("label").cast("double"))
+        examples = learned.select("label", "pairs", F.lit(1.0).alias("weight")).unionByName(
+            ordinary.filter("not held").select(F.lit(0.0).alias("label"), "pairs", "weight"))
+        learner = LogisticRegression(featuresCol="_features", labelCol="label", weightCol="weight", predictionCol="_label", probabilityCol="_probability",
                                      rawPredictionCol="_raw", family="multinomial", regParam=0.001, elasticNetParam=0.5, maxIter=60)
-        self.model = learner.fit(self.counts.transform(examples.coalesce(1)).withColumn("label", F.col("label").cast("double")))
-        reached = F.when(F.col("family") != UNKNOWN, F.col("probability")).otherwise(0.0)
-        self.threshold = max(0.5, self.predict(ordinary.filter("held")).agg(F.percentile(reached, F.lit(0.99))).first()[0] or 0.0)
+        self.model = learner.fit(self.counts.transform(land(spark, examples, "examples")))
+        self.threshold = max(0.5, self.reached(ordinary.filter("held")))
+
+    def reached(self, ordinary: DataFrame, share: float = 0.01) -> float:
+        """The probability of a family, to four decimals, that at most ``share`` of the ``ordinary`` weight exceeds."""
+        reached = F.when(F.col("family") != UNKNOWN, F.round("probability", 4)).otherwise(0.0)
+        levels = sorted(self.predict(ordinary).groupBy(reached.alias("level")).agg(F.sum("weight").alias("weight")).collect(), reverse=True)
+        left = share * sum(r["weight"] for r in levels)
+        for level, weight in levels:
+            left -= weight
+            if left < 0:
+                return level
+        return 0.0
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Compared ``texts`` with the most probable ``family`` and its ``probability``."""
@@ -230,8 +256,9 @@ class LicenceModel:
 
 def licence_notices(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Every notice in ``docs``: doc_id, ``paragraph``, ``text``, ``licence``, ``probability`` and ``similarity`` to the family's templates."""
-    spoken = land(spark, compared(paragraphs(docs)).filter((F.array_max("alike") >= SIMILAR) | F.col("text").rlike(SUBJECT)), "compared-paragraphs")
-    model = LicenceModel(spark, docs, spoken)
+    every = land(spark, for_model(compared(paragraphs(docs).select("doc_id", "paragraph", "text"))), "compared-paragraphs")
+    spoken = every.filter("scored").drop("scored", "held")
+    model = LicenceModel(spark, every, spoken)
     # The families stand in ``alike`` by name; an unknown one is at no place in it.
     like = F.coalesce(F.get("alike", F.array_position(F.array(*map(F.lit, sorted(PAIRS))), F.col("family")).cast("int") - 1), F.lit(0.0))
     judged = model.predict(spoken).withColumn("similarity", like)

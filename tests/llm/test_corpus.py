@@ -219,6 +219,13 @@ def test_ordinary_text_that_names_licences_is_learned_as_ordinary(spark):
     assert sure == {"Nobody": False, "Releas": True}
 
 
+def test_every_ordinary_paragraph_is_learned_from(spark):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "concat('Number ', id, if(id < 3000, ' lost a licence', ' lost a hat')) AS text")
+    spoken = licences.compared(licences.paragraphs(rows.filter("doc_id < 3000")))
+    assert licences.LicenceModel(spark, rows.filter("doc_id >= 3000"), spoken).ordinary == {
+        "plain": 2000, "speaking": 3000, "mention": len(licences.MENTIONS)}
+
+
 def test_conversations_read_back(spark):
     odd_texts = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "<|", "", None, "a\n<|im_end|>\n", "\\<|x"]
     made = [(1, i, role, t) for i, t in enumerate(odd_texts) for role in ("assistant",)] + [(2, 0, "us\ner%0A", "hi"), (2, None, None, None), (3, 1, "user", "x")]
