@@ -47,6 +47,19 @@ def test_refreshed_metrics_equal_a_full_run(spark, scratch, seed):
     assert again == 0 and set(spark.read.parquet(f"{scratch}/store/metrics").inputFiles()) == files
 
 
+def test_fetches_of_one_series_rewrite_its_folder_alone(spark, scratch):
+    cut, day = dt.datetime(2024, 6, 1), dt.date(2024, 1, 1)
+    rows = [(s, day, 1.0, dt.datetime(2024, 2, 1), "x") for s in "abcdefgh"] + [("a", day, 2.0, cut, "x")]
+    spark.createDataFrame(rows[:-1], SCHEMAS["observations"]).write.parquet(f"{scratch}/before/observations.parquet")
+    spark.createDataFrame(rows, SCHEMAS["observations"]).write.parquet(f"{scratch}/observations.parquet")
+    refresh.refresh_metrics(spark, f"{scratch}/before", cut, f"{scratch}/store")
+    files = set(spark.read.parquet(f"{scratch}/store/metrics").inputFiles())
+    got = refresh.refresh_metrics(spark, scratch, cut, f"{scratch}/store")
+    assert {(r["series_id"], r["value"], r["refreshed"]) for r in got.collect()} == {("a", 2.0, True)} | {(s, 1.0, False) for s in "bcdefgh"}
+    kept = files & set(spark.read.parquet(f"{scratch}/store/metrics").inputFiles())
+    assert len(files) > 1 and len({f.rsplit("/", 1)[0] for f in files - kept}) == 1 and kept
+
+
 def test_catalog_files_with_rejects(spark, scratch):
     record = {"indicator_id": "b:1", "source": "b", "event": "É \"x\"\n😀", "multiplier": 0.001, "series": ["s1", "s2"], "labels": ["A", "B, C"]}
     with open(f"{scratch}/catalog.json", "w", encoding="utf-8") as file:
