@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from compare import data_dir
@@ -107,3 +109,14 @@ def test_every_decoder_runs_on_the_landed_payloads(spark):
                P.frame_link, P.listing_date, P.find_workbook_link, P.heading_release_dates, P.extract_gap_pages,
                P.decode_workbook):
         assert fn(payloads).count() >= 0
+
+
+def test_pages_of_a_batch_are_not_all_held_as_python_objects():
+    row = "<tr>" + "".join(f"<td>{i}</td>" for i in range(100)) + "</tr>"  # a page made up for the test
+    page = f"<table id='grdResultados'>{row * 5}</table>".encode()
+    pages = pa.array([page] * 1000)
+    tracemalloc.start()
+    texts = P.page_texts_udf.func(pa.array(["result_html"] * 1000), pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts[999].as_py() == [[str(i) for i in range(100)]] * 5 and peak < 10e6
