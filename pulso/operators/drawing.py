@@ -7,9 +7,17 @@ sixty periods per measure, so its marks fit one row; indicators are drawn indepe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import hashlib
+import os
+import re
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from pulso.session import local_path
+
 WIDTH, LEFT, PLOT_WIDTH, PLOT_HEIGHT = 900, 30, 840, 220
 HEADER, LINE, GAP = 76, 18, 62
 
@@ -23,6 +31,9 @@ NAMED_PERIODS = 13
 FORBIDDEN_IN_XML = r"[^\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
 LARGEST = 1.7976931348623157e308
 
+#: Characters that Spark writes as ``%XX`` in the name of a partition's folder.
+ESCAPED_IN_PATHS = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+
 
 def xml_text(value: Column) -> Column:
     """Any text as XML character data; NULL is empty, characters that XML forbids are left out."""
@@ -134,12 +145,30 @@ def draw_charts(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return charts.join(catalog.select("indicator_id", "name", "subtitle"), "indicator_id").select("indicator_id", svg.alias("svg"), "marks")
 
 
+def save_pictures(rows: Iterable[Row], folder: str) -> None:
+    """Write each row's picture under a mounted folder. Names follow from the content, so a repeated task changes nothing."""
+    for indicator_id, svg in rows:
+        picture = (svg or "").encode()
+        name = re.sub(ESCAPED_IN_PATHS, lambda c: f"%{ord(c[0]):02X}", indicator_id or "__HIVE_DEFAULT_PARTITION__")
+        home = f"{folder}/indicator_id={name}"
+        os.makedirs(home, exist_ok=True)
+        part = f"{home}/.{uuid.uuid4().hex}"
+        with open(part, "wb") as file:
+            file.write(picture)
+        os.replace(part, f"{home}/{hashlib.sha256(picture).hexdigest()[:16]}.svg")
+
+
 def write_pictures(charts: DataFrame, path: str) -> None:
     """One ``.svg`` file per indicator, in a folder ``indicator_id=...`` under ``path``.
 
-    Many small files take longer to create than to fill, so all cores share them. The CSV writer names the files;
-    the separator and the missing quote are characters no picture holds.
+    Many small files take longer to create than to fill, so all cores share them. In a mounted folder (``file:``) tasks
+    create them directly: Spark's writer may start several processes per file there, to set its permissions. Elsewhere
+    the CSV writer names the files; the separator and the missing quote are characters no picture holds.
     """
     cores = charts.sparkSession.sparkContext.defaultParallelism
-    (charts.select("indicator_id", "svg").repartition(cores, "indicator_id").write.partitionBy("indicator_id")
-     .options(extension="svg", sep="\x01", quote="", escape="\x02").csv(path))
+    pictures = charts.select("indicator_id", "svg").repartition(cores, "indicator_id")
+    folder = local_path(path)
+    if folder != path:
+        pictures.foreachPartition(lambda rows: save_pictures(rows, folder))
+    else:
+        pictures.write.partitionBy("indicator_id").options(extension="svg", sep="\x01", quote="", escape="\x02").csv(path)

@@ -71,6 +71,21 @@ def test_odd_texts_and_values_do_not_stop_a_picture(spark, scratch):
     assert sorted(open(f, encoding="utf-8").read().strip() for f in files) == sorted(r.svg for r in found.values())
 
 
+def test_mounted_folders_get_one_file_per_picture_in_few_processes(spark, scratch):
+    def started():
+        with open("/proc/stat") as stat:
+            return int(next(line for line in stat if line.startswith("processes")).split()[1])
+
+    ids = ["bank:1", "a/b", "50%", *[f"é{n}" for n in range(397)]]
+    charts = spark.createDataFrame([(i, f"<svg>{i}</svg>") for i in ids], "indicator_id string, svg string")
+    before = started()
+    write_pictures(charts, f"file:{scratch}/pictures")
+    assert started() - before < len(ids)
+    assert len(glob.glob(f"{scratch}/pictures/*/*")) == len(ids)
+    found = spark.read.option("pathGlobFilter", "*.svg").text(f"{scratch}/pictures", wholetext=True)
+    assert {(r.indicator_id, r.value) for r in found.collect()} == {(i, f"<svg>{i}</svg>") for i in ids}
+
+
 def test_every_chart_row_with_a_value_is_a_mark(spark, data_root):
     base_dir = f"{data_root}/sf0.01"
     expected = defaultdict(Counter)
