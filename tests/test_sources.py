@@ -116,7 +116,9 @@ def test_pages_of_a_batch_are_not_all_held_as_python_objects():
     page = f"<table id='grdResultados'>{row * 5}</table>".encode()
     pages = pa.array([page] * 1000)
     tracemalloc.start()
-    texts = P.page_texts_udf.func(pa.array(["result_html"] * 1000), pages)
+    parts = list(P.page_texts_udf.func(iter([(pa.array(["result_html"] * 1000), pages)])))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
+    texts = pa.concat_arrays(parts)
+    assert len(texts) == 1000 and max(map(len, parts)) <= 100  # parts leave the worker one by one
     assert texts[999].as_py() == [[str(i) for i in range(100)]] * 5 and peak < 10e6
